@@ -63,3 +63,108 @@ def film_profile(spark: SparkSession, root: str) -> DataFrame:
 def avg_rating_by_genre(spark: SparkSession, root: str) -> DataFrame:
     """Mean rating per genre, each film once: the dashboard's headline comparison."""
     return analytics.avg_rating_by_genre(load_star(spark, root).film_profile)
+
+
+def _profile(spark: SparkSession, root: str) -> DataFrame:
+    return load_star(spark, root).film_profile
+
+
+def genre_distribution(spark: SparkSession, root: str) -> DataFrame:
+    """Number and share of films per genre."""
+    return analytics.genre_distribution(_profile(spark, root))
+
+
+def top_themes(spark: SparkSession, root: str) -> DataFrame:
+    """The ten most frequent keywords among Drama films."""
+    return analytics.top_themes(_profile(spark, root), genre="Drama", k=10)
+
+
+def top_themes_by_decade(spark: SparkSession, root: str) -> DataFrame:
+    """The five most frequent film keywords of each release decade."""
+    return analytics.top_themes_by_decade(_profile(spark, root), k=5)
+
+
+def female_presence_by_decade(spark: SparkSession, root: str) -> DataFrame:
+    """Actress credits and their share per genre and decade from 1950."""
+    return analytics.female_presence_by_decade(_profile(spark, root))
+
+
+def popularity_by_decade(spark: SparkSession, root: str) -> DataFrame:
+    """Mean popularity of nested-feed films per genre and decade."""
+    return analytics.popularity_by_decade(_profile(spark, root))
+
+
+def rating_last_decade(spark: SparkSession, root: str) -> DataFrame:
+    """Yearly mean rating per genre over the latest ten years of the data."""
+    return analytics.rating_last_decade(_profile(spark, root))
+
+
+def cast_gender_ratio(spark: SparkSession, root: str) -> DataFrame:
+    """Credits, distinct artists and share of credits per gender label."""
+    return analytics.cast_gender_ratio(load_star(spark, root).credits)
+
+
+def volume_by_decade(spark: SparkSession, root: str) -> DataFrame:
+    """Films released per genre and decade."""
+    return analytics.volume_by_decade(_profile(spark, root))
+
+
+def top_rated_movies(spark: SparkSession, root: str) -> DataFrame:
+    """The five best-rated films."""
+    return analytics.top_rated_movies(_profile(spark, root), k=5)
+
+
+def top_rated_genre_mix(spark: SparkSession, root: str) -> DataFrame:
+    """Genre split of the five best-rated films."""
+    return analytics.top_rated_genre_mix(analytics.top_rated_movies(_profile(spark, root), k=5))
+
+
+def leading_genre_by_decade(spark: SparkSession, root: str) -> DataFrame:
+    """The genre with most films in each decade, ties kept."""
+    return analytics.leading_genre_by_decade(analytics.volume_by_decade(_profile(spark, root)))
+
+
+def cast_majority_by_film(spark: SparkSession, root: str) -> DataFrame:
+    """Films with a mostly male, mostly female or level cast."""
+    return analytics.cast_majority_by_film(_profile(spark, root))
+
+
+def catalogue_size(spark: SparkSession, root: str) -> DataFrame:
+    """Headline number of films, in total and per source feed."""
+    return analytics.catalogue_size(load_star(spark, root).dim_movie)
+
+
+def genre_rollup(spark: SparkSession, root: str) -> DataFrame:
+    """Films and mean rating by genre and decade with subtotals and a grand total."""
+    return analytics.genre_rollup(_profile(spark, root))
+
+
+def rating_moving_average(spark: SparkSession, root: str) -> DataFrame:
+    """Per genre, yearly mean rating and its trailing five-year average."""
+    return analytics.rating_moving_average(_profile(spark, root))
+
+
+def genre_decade_pivot(spark: SparkSession, root: str) -> DataFrame:
+    """Films per decade with one column per main genre."""
+    return analytics.genre_decade_pivot(_profile(spark, root))
+
+
+def rating_histogram(spark: SparkSession, root: str) -> DataFrame:
+    """Films per genre in half-point rating buckets."""
+    return analytics.rating_histogram(_profile(spark, root))
+
+
+def popularity_rank_by_year(spark: SparkSession, root: str) -> DataFrame:
+    """The ten most popular nested-feed films of each release year."""
+    return analytics.popularity_rank_by_year(_profile(spark, root), k=10)
+
+
+def artist_filmography(spark: SparkSession, root: str) -> DataFrame:
+    """Per artist: films, active years, genres and mean film rating."""
+    s = load_star(spark, root)
+    return analytics.artist_filmography(s.credits, s.film_profile)
+
+
+def artist_age_at_release(spark: SparkSession, root: str) -> DataFrame:
+    """Mean artist age at release per gender label and decade."""
+    return analytics.artist_age_at_release(conform_flat_feed(spark, root))
