@@ -32,6 +32,7 @@ def spark(tmp_path_factory):
         SparkSession.builder.master("local[4]")
         .appName("filmlake-tests")
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.driver.memory", "4g")
