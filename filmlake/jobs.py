@@ -8,9 +8,23 @@ decide when to act on it.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-
-from filmlake.plans import analytics, conform, star, trusted
-from filmlake.sources.tables import FEED_LINES, MOVIE_ROWS, read_table
+from pyspark.sql import functions as F
+
+from filmlake.functions.parsing import path_date
+from filmlake.plans import analytics, audit, conform, ingestion, landing, star, trusted
+from filmlake.session import checkpoint_dir, scratch_path
+from filmlake.sources import files
+from filmlake.sources.tables import (
+    CATALOGUE,
+    CREDIT_ROWS,
+    DETAILS,
+    FEED_LINES,
+    INGEST_REQUESTS,
+    KEYWORD_ROWS,
+    MOVIE_ROWS,
+    SERIES_ROWS,
+    read_table,
+)
 
 
 def load_star(spark: SparkSession, root: str) -> star.Star:
@@ -168,3 +182,132 @@ def artist_filmography(spark: SparkSession, root: str) -> DataFrame:
 def artist_age_at_release(spark: SparkSession, root: str) -> DataFrame:
     """Mean artist age at release per gender label and decade."""
     return analytics.artist_age_at_release(conform_flat_feed(spark, root))
+
+
+# Ingestion: selection, enrichment and landing of the metadata service's films.
+
+
+def _ingest_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    return {
+        name: read_table(spark, root, name)
+        for name in (CATALOGUE, DETAILS, KEYWORD_ROWS, CREDIT_ROWS, INGEST_REQUESTS)
+    }
+
+
+def top_popular_per_genre(spark: SparkSession, root: str) -> DataFrame:
+    """The 200 most popular catalogue films of Drama and of Romance."""
+    return ingestion.top_popular_per_genre(read_table(spark, root, CATALOGUE), ingestion.genre_codes(spark))
+
+
+def enrich_movies(spark: SparkSession, root: str) -> DataFrame:
+    """One nested film record per detailed film."""
+    t = _ingest_tables(spark, root)
+    return ingestion.enrich_movies(t[DETAILS], t[KEYWORD_ROWS], t[CREDIT_ROWS])
+
+
+def reject_failed_lookups(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Catalogue films whose detail lookup failed, written to a rejects table."""
+    t = _ingest_tables(spark, root)
+    path = out or scratch_path(spark, "lookup_rejects")
+    files.write_parquet(ingestion.reject_failed_lookups(t[CATALOGUE], t[DETAILS]), path)
+    return files.read_parquet(spark, path)
+
+
+def resolve_ingest_requests(spark: SparkSession, root: str) -> DataFrame:
+    """Whether each ingestion request is served, its genre code, run date and prefix."""
+    return ingestion.resolve_ingest_requests(read_table(spark, root, INGEST_REQUESTS))
+
+
+def extract_genre_feed(spark: SparkSession, root: str, raw_root: str | None = None) -> DataFrame:
+    """Land every served request's films as dated JSON batch files.
+
+    Files go under ``raw_root`` (a new folder under the checkpoint folder by
+    default); rejected films go to ``raw_root/_rejects``. Returns the landed
+    records.
+    """
+    t = _ingest_tables(spark, root)
+    raw_root = raw_root or scratch_path(spark, "raw-json")
+    landed, rejected = ingestion.plan_genre_feed(
+        t[INGEST_REQUESTS], t[CATALOGUE], t[DETAILS], t[KEYWORD_ROWS], t[CREDIT_ROWS], ingestion.genre_codes(spark)
+    )
+    checkpoint_dir(spark)
+    landed = landed.checkpoint(eager=True)
+    files.write_objects(ingestion.batch_files(landed), raw_root).write.format("noop").mode("overwrite").save()
+    files.write_parquet(rejected, raw_root.rstrip("/") + "/_rejects")
+    return landed.select("request_id", "batch_no", "position", "landing_key", "id", "title", "popularity")
+
+
+def land_csv_dated(spark: SparkSession, root: str, raw_root: str | None = None, run_date: str | None = None) -> DataFrame:
+    """Land the movies and series exports as dated pipe-delimited CSV.
+
+    The run date defaults to the latest landing date found in the movies
+    export's own file paths.
+    """
+    movies = read_table(spark, root, MOVIE_ROWS)
+    series = read_table(spark, root, SERIES_ROWS)
+    if run_date is None:
+        latest = movies.select(F.max(path_date("file_path")).alias("d")).first()["d"]
+        run_date = latest.isoformat()
+    raw_root = raw_root or scratch_path(spark, "raw-csv")
+    return landing.land_csv_dated(spark, {"Movies": movies, "Series": series}, raw_root, run_date)
+
+
+# Raw to trusted.
+
+
+def trusted_flat(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Write the movies export as the trusted flat Parquet table, replacing earlier output."""
+    path = out or scratch_path(spark, "trusted_flat")
+    files.write_parquet(trusted.trusted_flat(read_table(spark, root, MOVIE_ROWS)), path)
+    return files.read_parquet(spark, path)
+
+
+def trusted_nested(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Write the parsed JSON feed as the trusted nested table, partitioned by genre and date.
+
+    Only partitions present in this run are replaced; rejected lines go to
+    ``<out>/_quarantine``. Date parts read back as zero-padded strings.
+    """
+    path = out or scratch_path(spark, "trusted_nested")
+    feed = read_table(spark, root, FEED_LINES)
+    files.write_partitioned(trusted.trusted_nested(feed), path, trusted.PARTITION_COLUMNS)
+    files.write_parquet(trusted.feed_line_rejects(feed), path.rstrip("/") + "_quarantine")
+    back = files.read_parquet(spark, path, trusted.TRUSTED_NESTED_SCHEMA)
+    return back.select(*trusted.TRUSTED_NESTED_COLUMNS)
+
+
+def feed_line_rejects(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Landed JSON lines that cannot be read as a batch, written to a quarantine table."""
+    path = out or scratch_path(spark, "feed_quarantine")
+    files.write_parquet(trusted.feed_line_rejects(read_table(spark, root, FEED_LINES)), path)
+    return files.read_parquet(spark, path)
+
+
+def partition_preview(spark: SparkSession, root: str) -> DataFrame:
+    """The first ten distinct genre and ingestion-date partitions of the trusted nested rows."""
+    return trusted.partition_preview(trusted.trusted_nested(read_table(spark, root, FEED_LINES)), 10)
+
+
+def audit_raw_batches(spark: SparkSession, root: str) -> DataFrame:
+    """One audit row per landed JSON file."""
+    return audit.audit_raw_batches(read_table(spark, root, FEED_LINES))
+
+
+def ingest_run_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per genre and ingestion day: files, lines, records, films and rejects."""
+    return audit.ingest_run_summary(read_table(spark, root, FEED_LINES))
+
+
+def quarantine_bad_flat_rows(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Mark untypable movies-export rows; write clean and quarantined tables.
+
+    Clean rows go to ``<out>/clean`` and quarantined rows with their reasons
+    to ``<out>/quarantine``; the returned frame is every row with its verdict.
+    """
+    path = out or scratch_path(spark, "flat_screening")
+    marked = conform.quarantine_flat_rows(read_table(spark, root, MOVIE_ROWS))
+    files.write_parquet(marked, path + "/all")
+    back = files.read_parquet(spark, path + "/all")
+    files.write_parquet(back.where(~F.col("quarantined")).drop("reasons", "quarantined"), path + "/clean")
+    files.write_parquet(back.where("quarantined"), path + "/quarantine")
+    return back
