@@ -11,9 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filmlake.functions.parsing import path_date
-from filmlake.plans import analytics, audit, conform, ingestion, landing, star, trusted
+from filmlake.plans import analytics, audit, conform, ingestion, landing, snapshots, star, trusted
 from filmlake.session import checkpoint_dir, scratch_path
 from filmlake.sources import files
+from filmlake.sources.versioned import VersionedTable
 from filmlake.sources.tables import (
     CATALOGUE,
     CREDIT_ROWS,
@@ -311,3 +312,61 @@ def quarantine_bad_flat_rows(spark: SparkSession, root: str, out: str | None = N
     files.write_parquet(back.where(~F.col("quarantined")).drop("reasons", "quarantined"), path + "/clean")
     files.write_parquet(back.where("quarantined"), path + "/quarantine")
     return back
+
+
+# Per-day views of the nested feed.
+
+
+def _nested(spark: SparkSession, root: str) -> DataFrame:
+    return trusted.trusted_nested(read_table(spark, root, FEED_LINES))
+
+
+def latest_film_snapshot(spark: SparkSession, root: str) -> DataFrame:
+    """The most recent landed record of every nested-feed film."""
+    return snapshots.latest_film_snapshot(_nested(spark, root))
+
+
+def merge_daily_snapshot(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
+    """Upsert every not-yet-merged ingestion day into the current-films table.
+
+    The table lives at ``table`` (a new folder by default) as committed
+    versions; a run resumes after the last merged day, so re-running merges
+    nothing twice.
+    """
+    store = VersionedTable(spark, table or scratch_path(spark, "current_films"))
+    days = snapshots.daily_records(_nested(spark, root))
+    done = store.watermark()
+    if done is not None:
+        days = days.where(F.col("ingest_date") > F.lit(done).cast("date"))
+    last = days.agg(F.max("ingest_date")).first()[0]
+    if last is None:
+        return store.current()
+    return store.commit(snapshots.merge_days(store.current(), days), last.isoformat())
+
+
+def film_rating_history(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
+    """Versioned history of each film's title, release date and rating, maintained by merge."""
+    store = VersionedTable(spark, table or scratch_path(spark, "rating_history"))
+    days = snapshots.daily_records(_nested(spark, root))
+    done = store.watermark()
+    if done is not None:
+        days = days.where(F.col("ingest_date") > F.lit(done).cast("date"))
+    last = days.agg(F.max("ingest_date")).first()[0]
+    if last is None:
+        return store.current()
+    return store.commit(snapshots.merge_history(store.current(), days), last.isoformat())
+
+
+def snapshot_diff(spark: SparkSession, root: str) -> DataFrame:
+    """Films added, removed, changed or unchanged between the two latest ingestion days."""
+    return snapshots.snapshot_diff(snapshots.daily_records(_nested(spark, root)))
+
+
+def films_in_both_genres(spark: SparkSession, root: str) -> DataFrame:
+    """Nested-feed films fetched under both Drama and Romance."""
+    return snapshots.films_in_both_genres(_nested(spark, root))
+
+
+def flat_rating_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Flat-export films whose rating changed between landed files."""
+    return snapshots.flat_rating_changes(conform_flat_feed(spark, root))
