@@ -11,11 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filmlake.functions.parsing import path_date
-from filmlake.plans import analytics, audit, conform, ingestion, landing, snapshots, star, trusted
+from filmlake.plans import analytics, audit, conform, ingestion, landing, snapshots, star, trusted, validation
 from filmlake.session import checkpoint_dir, scratch_path
 from filmlake.sources import files
 from filmlake.sources.versioned import VersionedTable
 from filmlake.sources.tables import (
+    FLAT_COLUMNS,
     CATALOGUE,
     CREDIT_ROWS,
     DETAILS,
@@ -370,3 +371,61 @@ def films_in_both_genres(spark: SparkSession, root: str) -> DataFrame:
 def flat_rating_changes(spark: SparkSession, root: str) -> DataFrame:
     """Flat-export films whose rating changed between landed files."""
     return snapshots.flat_rating_changes(conform_flat_feed(spark, root))
+
+
+# Data-quality reports.
+
+
+def check_key_integrity(spark: SparkSession, root: str) -> DataFrame:
+    """Null and repeated keys of the trusted and star tables."""
+    s = load_star(spark, root)
+    tables = {
+        "trusted_flat": trusted.trusted_flat(read_table(spark, root, MOVIE_ROWS)),
+        "trusted_nested": s.nested,
+        "dim_movie": s.dim_movie,
+        "dim_year": s.dim_year,
+        "dim_credit": s.dim_credit,
+        "fact_rating": s.fact_rating,
+    }
+    return validation.check_key_integrity(tables)
+
+
+def check_schema_compatibility(spark: SparkSession, root: str) -> DataFrame:
+    """The trusted flat table against the typed schema the star needs."""
+    return validation.check_schema_compatibility(trusted.trusted_flat(read_table(spark, root, MOVIE_ROWS)))
+
+
+def check_layer_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Rows lost, added or unparseable between the raw and the written trusted tables."""
+    movies = read_table(spark, root, MOVIE_ROWS)
+    feed = read_table(spark, root, FEED_LINES)
+    flat_back = trusted_flat(spark, root)
+    nested_back = trusted_nested(spark, root)
+    unparseable = trusted.feed_line_rejects(feed).agg(F.count("*").alias("n_unparseable"))
+    record_columns = [c for c in trusted.TRUSTED_NESTED_COLUMNS if not c.startswith("ingest_")]
+    return validation.check_layer_reconciliation(
+        movies, flat_back, feed, trusted.trusted_nested(feed), unparseable, nested_back,
+        FLAT_COLUMNS, record_columns,
+    )
+
+
+def check_referential_integrity(spark: SparkSession, root: str) -> DataFrame:
+    """Fact keys without a dimension row and dimension rows no fact uses."""
+    s = load_star(spark, root)
+    credits = s.dim_credit
+    fact = expand_to_credits_for(s, credits)
+    return validation.check_referential_integrity(fact, s.dim_movie, credits, s.dim_year)
+
+
+def expand_to_credits_for(s: star.Star, credits: DataFrame) -> DataFrame:
+    return star.expand_to_credits(s.fact_keys, credits)
+
+
+def check_fact_grain(spark: SparkSession, root: str) -> DataFrame:
+    """Films whose fact rows repeat a key, span several years or disagree on measures."""
+    return validation.check_fact_grain(load_star(spark, root).fact_rating)
+
+
+def profile_distribution(spark: SparkSession, root: str, table: str = "fact_rating") -> DataFrame:
+    """Nulls, distinct values, minimum and maximum per column of a star table."""
+    return validation.profile_distribution(getattr(load_star(spark, root), table))
