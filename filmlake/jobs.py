@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filmlake.functions.parsing import path_date
-from filmlake.plans import analytics, audit, conform, ingestion, landing, snapshots, star, trusted, validation
+from filmlake.plans import analytics, audit, conform, ingestion, landing, network, snapshots, star, trusted, validation
 from filmlake.session import checkpoint_dir, scratch_path
 from filmlake.sources import files
 from filmlake.sources.versioned import VersionedTable
@@ -429,3 +429,21 @@ def check_fact_grain(spark: SparkSession, root: str) -> DataFrame:
 def profile_distribution(spark: SparkSession, root: str, table: str = "fact_rating") -> DataFrame:
     """Nulls, distinct values, minimum and maximum per column of a star table."""
     return validation.profile_distribution(getattr(load_star(spark, root), table))
+
+
+# The co-star graph.
+
+
+def co_star_components(spark: SparkSession, root: str) -> DataFrame:
+    """Connected components of the co-star graph."""
+    return network.co_star_components(load_star(spark, root).credits)
+
+
+def degrees_from_artist(spark: SparkSession, root: str) -> DataFrame:
+    """Co-star hops from the most credited artist to every reachable artist."""
+    return network.degrees_from_artist(load_star(spark, root).credits)
+
+
+def co_star_pairs(spark: SparkSession, root: str) -> DataFrame:
+    """The twenty artist pairs credited together in most films."""
+    return network.co_star_pairs(load_star(spark, root).credits, k=20)
