@@ -11,7 +11,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filmlake.functions.parsing import path_date
-from filmlake.plans import analytics, audit, conform, ingestion, landing, network, snapshots, star, trusted, validation
+from filmlake.plans import (
+    analytics,
+    approximate,
+    audit,
+    conform,
+    ingestion,
+    landing,
+    learning,
+    network,
+    snapshots,
+    star,
+    trusted,
+    validation,
+)
 from filmlake.session import checkpoint_dir, scratch_path
 from filmlake.sources import files
 from filmlake.sources.versioned import VersionedTable
@@ -447,3 +460,55 @@ def degrees_from_artist(spark: SparkSession, root: str) -> DataFrame:
 def co_star_pairs(spark: SparkSession, root: str) -> DataFrame:
     """The twenty artist pairs credited together in most films."""
     return network.co_star_pairs(load_star(spark, root).credits, k=20)
+
+
+# Sketches, sampling and similarity.
+
+
+def approx_distinct_artists_by_decade(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct credited artists per release decade."""
+    s = load_star(spark, root)
+    return approximate.approx_distinct_artists_by_decade(s.credits, s.film_profile)
+
+
+def approx_rating_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate rating quartiles per genre."""
+    return approximate.approx_rating_quantiles(_profile(spark, root))
+
+
+def approx_top_keywords(spark: SparkSession, root: str) -> DataFrame:
+    """Keywords held by at least half a percent of films, with film counts."""
+    return approximate.frequent_keywords(load_star(spark, root).dim_movie, 0.005)
+
+
+def sample_films_by_genre(spark: SparkSession, root: str) -> DataFrame:
+    """A reproducible one-percent sample of the films of every genre."""
+    return approximate.sample_by_genre(_profile(spark, root), 0.01, seed=42)
+
+
+def similar_films(spark: SparkSession, root: str) -> DataFrame:
+    """Film pairs with strongly overlapping keyword sets."""
+    return approximate.similar_films(load_star(spark, root).dim_movie)
+
+
+# Models.
+
+
+def predict_rating(spark: SparkSession, root: str) -> DataFrame:
+    """Predicted rating of every film from its other attributes."""
+    return learning.predict_rating(_profile(spark, root))
+
+
+def classify_genre_from_keywords(spark: SparkSession, root: str) -> DataFrame:
+    """Drama or Romance predicted from keywords for every such nested film."""
+    return learning.classify_genre_from_keywords(load_star(spark, root).dim_movie)
+
+
+def keyword_topics(spark: SparkSession, root: str) -> DataFrame:
+    """Topic mixture of every film with keywords."""
+    return learning.keyword_topics(load_star(spark, root).dim_movie)
+
+
+def film_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """Cluster of every film by rating, popularity, year and cast make-up."""
+    return learning.film_clusters(_profile(spark, root))
