@@ -26,7 +26,8 @@ from filmlake.plans import (
     validation,
 )
 from filmlake.session import checkpoint_dir, scratch_path
-from filmlake.sources import files
+from filmlake.sources import files, streams
+from filmlake.streaming import feeds
 from filmlake.sources.versioned import VersionedTable
 from filmlake.sources.tables import (
     FLAT_COLUMNS,
@@ -512,3 +513,51 @@ def keyword_topics(spark: SparkSession, root: str) -> DataFrame:
 def film_clusters(spark: SparkSession, root: str) -> DataFrame:
     """Cluster of every film by rating, popularity, year and cast make-up."""
     return learning.film_clusters(_profile(spark, root))
+
+
+# Streaming jobs: each processes what has landed, then stops; rerunning resumes.
+
+
+def _stream_dirs(spark: SparkSession, name: str, state: str | None) -> str:
+    return state or scratch_path(spark, name)
+
+
+def stream_trusted_nested(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
+    """Convert landed JSON lines into the trusted nested table as they arrive."""
+    base = _stream_dirs(spark, "stream_trusted", state)
+    lines = streams.stream_table(spark, root, FEED_LINES)
+    feeds.stream_trusted_nested(lines, base + "/table", base + "/quarantine", base + "/_checkpoint")
+    return feeds.read_streamed_trusted(spark, base + "/table")
+
+
+def stream_daily_ingest_counts(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
+    """Running record, film and late-record counts per genre and ingestion day."""
+    base = _stream_dirs(spark, "stream_counts", state)
+    lines = streams.stream_table(spark, root, FEED_LINES)
+    feeds.run_available(lines.writeStream.foreachBatch(feeds.daily_counts_sink(base + "/state")), base + "/_checkpoint")
+    return feeds.daily_counts(spark, base + "/state")
+
+
+def stream_latest_film_state(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
+    """The latest record of every nested film, kept up to date as files land."""
+    base = _stream_dirs(spark, "stream_latest", state)
+    lines = streams.stream_table(spark, root, FEED_LINES)
+    feeds.run_available(lines.writeStream.foreachBatch(feeds.latest_state_sink(base + "/state")), base + "/_checkpoint")
+    return VersionedTable(spark, base + "/state").current()
+
+
+def stream_popularity_jumps(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
+    """Films whose popularity rises by half or more from one ingest date to the next."""
+    base = _stream_dirs(spark, "stream_jumps", state)
+    lines = streams.stream_table(spark, root, FEED_LINES)
+    feeds.run_available(lines.writeStream.foreachBatch(feeds.jumps_sink(base + "/state")), base + "/_checkpoint")
+    return VersionedTable(spark, base + "/state/jumps").current()
+
+
+def stream_request_dedup(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
+    """Ingestion requests without a same-genre request in the hour before."""
+    base = _stream_dirs(spark, "stream_dedup", state)
+    requests = streams.stream_table(spark, root, INGEST_REQUESTS)
+    kept = feeds.dedup_requests(requests)
+    feeds.run_available(kept.writeStream.format("parquet").option("path", base + "/kept"), base + "/_checkpoint")
+    return spark.read.schema(feeds.DEDUP_OUTPUT).parquet(base + "/kept")
