@@ -19,12 +19,14 @@ from filmlake.plans import (
     ingestion,
     landing,
     learning,
+    matching,
     network,
     snapshots,
     star,
     trusted,
     validation,
 )
+from filmlake.operators import graph
 from filmlake.session import checkpoint_dir, scratch_path
 from filmlake.sources import files, streams
 from filmlake.streaming import feeds
@@ -561,3 +563,31 @@ def stream_request_dedup(spark: SparkSession, root: str, state: str | None = Non
     kept = feeds.dedup_requests(requests)
     feeds.run_available(kept.writeStream.format("parquet").option("path", base + "/kept"), base + "/_checkpoint")
     return spark.read.schema(feeds.DEDUP_OUTPUT).parquet(base + "/kept")
+
+
+# Reconciliation reports.
+
+
+def credit_gender_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    """Credits whose source rows disagree on the gender label, with the label kept."""
+    s = load_star(spark, root)
+    return matching.credit_gender_conflicts(star.credit_candidates(s.flat, s.nested))
+
+
+def artist_name_variants(spark: SparkSession, root: str) -> DataFrame:
+    """Artist names that differ only in case, spacing or Unicode form."""
+    return matching.artist_name_variants(load_star(spark, root).credits)
+
+
+def cross_feed_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """Flat and nested films that are probably the same film under different ids."""
+    s = load_star(spark, root)
+    return matching.cross_feed_duplicates(s.flat, s.nested)
+
+
+def keyword_cooccurrence(spark: SparkSession, root: str) -> DataFrame:
+    """The twenty keyword pairs found together in most films."""
+    movies = load_star(spark, root).dim_movie.where(F.col("movie_id").isNotNull())
+    pairs = movies.select("movie_id", F.explode(F.array_distinct("keywords")).alias("artist"))
+    top = graph.top_pairs(graph.memberships(pairs), 20)
+    return top.select("rank", F.col("artist_a").alias("keyword_a"), F.col("artist_b").alias("keyword_b"), "n_films")
