@@ -7,6 +7,8 @@ decide when to act on it.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,7 +22,9 @@ from filmlake.plans import (
     landing,
     learning,
     matching,
+    incremental,
     network,
+    publish,
     snapshots,
     star,
     trusted,
@@ -28,7 +32,7 @@ from filmlake.plans import (
 )
 from filmlake.operators import graph
 from filmlake.session import checkpoint_dir, scratch_path
-from filmlake.sources import files, streams
+from filmlake.sources import commits, files, streams
 from filmlake.streaming import feeds
 from filmlake.sources.versioned import VersionedTable
 from filmlake.sources.tables import (
@@ -591,3 +595,64 @@ def keyword_cooccurrence(spark: SparkSession, root: str) -> DataFrame:
     pairs = movies.select("movie_id", F.explode(F.array_distinct("keywords")).alias("artist"))
     top = graph.top_pairs(graph.memberships(pairs), 20)
     return top.select("rank", F.col("artist_a").alias("keyword_a"), F.col("artist_b").alias("keyword_b"), "n_films")
+
+
+# Publishing, catalog and incremental maintenance.
+
+
+def publish_star(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Build the four star tables from one snapshot of the trusted inputs and publish them together.
+
+    The trusted inputs are the conformed movies export (with its landing
+    paths) and the trusted nested table written from the JSON feed.
+    """
+    base = target or scratch_path(spark, "refined")
+    nested_path = base + "/_trusted_nested"
+    trusted_nested(spark, root, nested_path)
+    nested_rows = files.read_parquet(spark, nested_path, trusted.TRUSTED_NESTED_SCHEMA)
+    s = publish.snapshot_inputs(conform_flat_feed(spark, root), nested_rows)
+    publish.write_star(s, base + "/star")
+    return publish.published_counts(spark, base + "/star")
+
+
+def dashboard_refresh(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Publish the star, then recompute and store every dashboard table from it."""
+    base = target or scratch_path(spark, "dashboard")
+    publish_star(spark, root, base)
+    return publish.refresh_dashboard(spark, base + "/star", base + "/dashboard")
+
+
+def catalog_register(spark: SparkSession, root: str, target: str | None = None, database: str = "filmlake") -> DataFrame:
+    """Write the trusted and star tables and register them as named tables, partitions included."""
+    base = target or scratch_path(spark, "catalog")
+    trusted_flat(spark, root, base + "/trusted_flat")
+    publish_star(spark, root, base)
+    star_version = commits.current_version(spark, base + "/star")
+    locations = {
+        "trusted_flat": base + "/trusted_flat",
+        "trusted_nested": base + "/_trusted_nested",
+        **{t: os.path.join(star_version, t) for t in publish.STAR_TABLES},
+    }
+    return publish.register_tables(spark, locations, database, base + "/_database")
+
+
+def sql_over_lake(spark: SparkSession, root: str, sql: str | None = None, database: str = "filmlake") -> DataFrame:
+    """Register the lake's tables, then answer SQL over them (default: films and mean rating by genre and decade)."""
+    catalog_register(spark, root, database=database)
+    return spark.sql((sql or publish.DEFAULT_LAKE_SQL).format(db=database))
+
+
+def trusted_nested_incremental(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
+    """Convert only landed files not yet converted; returns the visible trusted table."""
+    path = table or scratch_path(spark, "trusted_nested_incremental")
+    checkpoint_dir(spark)
+    incremental.convert_new_files(read_table(spark, root, FEED_LINES), path)
+    return incremental.read_converted(spark, path)
+
+
+def publish_star_incremental(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Refresh the published star with trusted rows not yet applied (publishing it first if absent)."""
+    base = target or scratch_path(spark, "refined_incremental")
+    s = load_star(spark, root)
+    incremental.refresh_star(s.flat, s.nested, base)
+    return publish.published_counts(spark, base)
