@@ -656,3 +656,8 @@ def publish_star_incremental(spark: SparkSession, root: str, target: str | None
     s = load_star(spark, root)
     incremental.refresh_star(s.flat, s.nested, base)
     return publish.published_counts(spark, base)
+
+
+def artist_pagerank(spark: SparkSession, root: str) -> DataFrame:
+    """Centrality of every artist in the co-star graph by PageRank."""
+    return network.artist_pagerank(load_star(spark, root).credits)

@@ -82,3 +82,54 @@ def test_hops_match_breadth_first_search(spark, sf001):
                     queue.append(b)
     got = {r.artist: r.hops for r in jobs.degrees_from_artist(spark, sf001).collect()}
     assert got == hops
+
+
+def _dense_pagerank(films, damping=0.85, rounds=2000):
+    import numpy as np
+
+    artists = sorted({a for cast in films.values() for a in cast})
+    index = {a: i for i, a in enumerate(artists)}
+    n = len(artists)
+    adj = np.zeros((n, n))
+    for cast in films.values():
+        members = [index[a] for a in cast]
+        for i in members:
+            for j in members:
+                if i != j:
+                    adj[i, j] = 1.0
+    deg = adj.sum(axis=1)
+    r = np.full(n, 1.0 / n)
+    for _ in range(rounds):
+        y = np.where(deg > 0, r / np.where(deg > 0, deg, 1), 0.0)
+        dangling = r[deg == 0].sum()
+        new = (1 - damping) / n + damping * (adj.T @ y + dangling / n)
+        if np.abs(new - r).max() < 1e-15:
+            r = new
+            break
+        r = new
+    return dict(zip(artists, r))
+
+
+def test_pagerank_matches_dense_computation(spark):
+    from filmlake.operators import graph
+
+    # Small made-up casts: two large films sharing members (so pairs repeat),
+    # small films overlapping them, a pair linked by two small films, a loner.
+    films = {
+        "big1": {f"a{i:02d}" for i in range(0, 12)},
+        "big2": {f"a{i:02d}" for i in range(8, 20)},
+        "big3": {f"a{i:02d}" for i in range(9, 15)} | {"z1", "z2"},
+        "s1": {"a00", "a01", "b1"},
+        "s2": {"a00", "a01"},
+        "s3": {"b1", "b2"},
+        "s4": {"b2", "a19", "a10"},
+        "solo": {"loner"},
+    }
+    rows = [(m, a) for m, cast in films.items() for a in cast]
+    edges = spark.createDataFrame(rows, "movie_id string, artist string")
+    got = {r.artist: r.rank for r in graph.pagerank(edges, tol=1e-8, heavy_cast=5).collect()}
+    want = _dense_pagerank(films)
+    assert set(got) == set(want)
+    assert abs(sum(got.values()) - 1.0) < 1e-9
+    for a, v in want.items():
+        assert abs(got[a] - v) <= 1e-5 * v
