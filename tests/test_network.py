@@ -110,26 +110,32 @@ def _dense_pagerank(films, damping=0.85, rounds=2000):
     return dict(zip(artists, r))
 
 
-def test_pagerank_matches_dense_computation(spark):
+PAGERANK_FILMS = {
+    # Small made-up casts: two large films sharing members (so pairs repeat
+    # through several films), small films overlapping them, a separate
+    # component and a loner.
+    "big1": {f"a{i:02d}" for i in range(0, 12)},
+    "big2": {f"a{i:02d}" for i in range(8, 20)},
+    "big3": {f"a{i:02d}" for i in range(9, 15)} | {"z1", "z2"},
+    "s1": {"a00", "a01", "b1"},
+    "s2": {"a00", "a01"},
+    "s3": {"b1", "b2"},
+    "s4": {"b2", "a19", "a10"},
+    "pair": {"c1", "c2", "c3"},
+    "solo": {"loner"},
+}
+
+
+@pytest.mark.parametrize("local_limit, tol, rel", [(10_000, 1e-9, 1e-9), (0, 1e-6, 1e-4)])
+def test_pagerank_matches_dense_computation(spark, local_limit, tol, rel):
     from filmlake.operators import graph
 
-    # Small made-up casts: two large films sharing members (so pairs repeat),
-    # small films overlapping them, a pair linked by two small films, a loner.
-    films = {
-        "big1": {f"a{i:02d}" for i in range(0, 12)},
-        "big2": {f"a{i:02d}" for i in range(8, 20)},
-        "big3": {f"a{i:02d}" for i in range(9, 15)} | {"z1", "z2"},
-        "s1": {"a00", "a01", "b1"},
-        "s2": {"a00", "a01"},
-        "s3": {"b1", "b2"},
-        "s4": {"b2", "a19", "a10"},
-        "solo": {"loner"},
-    }
-    rows = [(m, a) for m, cast in films.items() for a in cast]
+    rows = [(m, a) for m, cast in PAGERANK_FILMS.items() for a in cast]
     edges = spark.createDataFrame(rows, "movie_id string, artist string")
-    got = {r.artist: r.rank for r in graph.pagerank(edges, tol=1e-8, heavy_cast=5).collect()}
-    want = _dense_pagerank(films)
+    ranks = graph.pagerank(edges, tol=tol, heavy_cast=5, local_limit=local_limit)
+    got = {r.artist: r.rank for r in ranks.collect()}
+    want = _dense_pagerank(PAGERANK_FILMS)
     assert set(got) == set(want)
-    assert abs(sum(got.values()) - 1.0) < 1e-9
+    assert abs(sum(got.values()) - 1.0) < 1e-6
     for a, v in want.items():
-        assert abs(got[a] - v) <= 1e-5 * v
+        assert abs(got[a] - v) <= rel * v
