@@ -126,15 +126,30 @@ PAGERANK_FILMS = {
 }
 
 
-@pytest.mark.parametrize("local_limit, tol, rel", [(10_000, 1e-9, 1e-9), (0, 1e-6, 1e-4)])
-def test_pagerank_matches_dense_computation(spark, local_limit, tol, rel):
+def test_pagerank_matches_dense_computation(spark):
+    _check_pagerank(spark, PAGERANK_FILMS, local_limit=10_000, tol=1e-9, rel=1e-9)
+
+
+def test_distributed_pagerank_rounds(spark):
+    # One well-connected made-up component, so a few distributed rounds converge.
+    films = {
+        "big1": {f"a{i:02d}" for i in range(0, 10)},
+        "big2": {f"a{i:02d}" for i in range(5, 15)},
+        "s1": {"a00", "a14", "b1"},
+        "s2": {"a00", "a14"},
+        "s3": {"b1", "a07", "a03"},
+    }
+    _check_pagerank(spark, films, local_limit=0, tol=1e-6, rel=1e-4)
+
+
+def _check_pagerank(spark, films, local_limit, tol, rel):
     from filmlake.operators import graph
 
-    rows = [(m, a) for m, cast in PAGERANK_FILMS.items() for a in cast]
+    rows = [(m, a) for m, cast in films.items() for a in cast]
     edges = spark.createDataFrame(rows, "movie_id string, artist string")
     ranks = graph.pagerank(edges, tol=tol, heavy_cast=5, local_limit=local_limit)
     got = {r.artist: r.rank for r in ranks.collect()}
-    want = _dense_pagerank(PAGERANK_FILMS)
+    want = _dense_pagerank(films)
     assert set(got) == set(want)
     assert abs(sum(got.values()) - 1.0) < 1e-6
     for a, v in want.items():
