@@ -76,3 +76,39 @@ def ingest_run_summary(feed_lines: DataFrame) -> DataFrame:
         "n_rejected",
         "last_modified_at",
     )
+
+
+# Reference SQL (DuckDB) over the definitions of ``star.sql``.
+
+_PATH_DATE_SQL = (
+    "try_cast(nullif(regexp_extract(file_path, '/(\\d{4})/(\\d{2})/(\\d{2})/[^/]+$', 1), '') || '-' || "
+    "regexp_extract(file_path, '/(\\d{4})/(\\d{2})/(\\d{2})/[^/]+$', 2) || '-' || "
+    "regexp_extract(file_path, '/(\\d{4})/(\\d{2})/(\\d{2})/[^/]+$', 3) as date)"
+)
+_GENRE_SQL = "nullif(regexp_extract(file_path, 'JSON/([^/]+)', 1), '')"
+
+AUDIT_RAW_BATCHES_SQL = f"""
+, per_file as (
+  select file_path, count(*) as n_lines, sum(coalesce(len(batch), 0)) as n_records,
+    bool_and(batch is not null) as parsed, max(modified_at) as modified_at
+  from feed group by file_path)
+select file_path, {_GENRE_SQL} as genre, {_PATH_DATE_SQL} as path_date, n_lines, n_records, parsed,
+  coalesce(regexp_full_match(regexp_extract(file_path, '([^/]+)$', 1),
+    lower({_GENRE_SQL}) || '_\\d{{3,}}\\.json'), false) as name_ok,
+  n_records > 100 as oversize, modified_at,
+  coalesce(cast(modified_at as date) > {_PATH_DATE_SQL}, false) as late
+from per_file
+"""
+
+INGEST_RUN_SUMMARY_SQL = f"""
+, lines as (select *, {_GENRE_SQL} as genre, {_PATH_DATE_SQL} as ingest_date from feed),
+films as (
+  select genre, ingest_date, count(distinct r.id) as n_films
+  from (select genre, ingest_date, unnest(batch) as r from lines where batch is not null)
+  group by genre, ingest_date)
+select l.genre, l.ingest_date, count(distinct l.file_path) as n_files, count(*) as n_lines,
+  sum(coalesce(len(l.batch), 0)) as n_records, coalesce(max(f.n_films), 0) as n_films,
+  count(*) filter (where l.batch is null) as n_rejected, max(l.modified_at) as last_modified_at
+from lines l left join films f on f.genre is not distinct from l.genre and f.ingest_date is not distinct from l.ingest_date
+group by l.genre, l.ingest_date
+"""

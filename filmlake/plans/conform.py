@@ -65,3 +65,41 @@ def quarantine_flat_rows(movie_rows: DataFrame) -> DataFrame:
     return movie_rows.select(*CONFORMED_COLUMNS, reasons.alias("reasons")).withColumn(
         "quarantined", F.size("reasons") > 0
     )
+
+
+# Reference SQL (DuckDB) over the definitions of ``star.sql``.
+
+CONFORM_FLAT_FEED_SQL = """
+select id, tituloPincipal, anoLancamento, tempoMinutos, genero, notaMedia, numeroVotos, generoArtista,
+  nomeArtista, anoNascimento, anoFalecimento, file_path
+from flat
+"""
+
+QUARANTINE_BAD_FLAT_ROWS_SQL = """
+, marked as (
+  select m.*, list_sort(list_filter([
+      case when id is null then 'id' end,
+      case when anoLancamento is not null and anoLancamento <> '\\N'
+        and try_cast(nullif(regexp_extract(anoLancamento, '^\\s*([+-]?\\d+)(\\.\\d+)?\\s*$', 1), '') as integer) is null
+        then 'anoLancamento' end,
+      case when tempoMinutos is not null and tempoMinutos <> '\\N'
+        and try_cast(nullif(regexp_extract(tempoMinutos, '^\\s*([+-]?\\d+)(\\.\\d+)?\\s*$', 1), '') as integer) is null
+        then 'tempoMinutos' end,
+      case when numeroVotos is not null and numeroVotos <> '\\N'
+        and try_cast(nullif(regexp_extract(numeroVotos, '^\\s*([+-]?\\d+)(\\.\\d+)?\\s*$', 1), '') as integer) is null
+        then 'numeroVotos' end,
+      case when anoNascimento is not null and anoNascimento <> '\\N'
+        and try_cast(nullif(regexp_extract(anoNascimento, '^\\s*([+-]?\\d+)(\\.\\d+)?\\s*$', 1), '') as integer) is null
+        then 'anoNascimento' end,
+      case when anoFalecimento is not null and anoFalecimento <> '\\N'
+        and try_cast(nullif(regexp_extract(anoFalecimento, '^\\s*([+-]?\\d+)(\\.\\d+)?\\s*$', 1), '') as integer) is null
+        then 'anoFalecimento' end,
+      case when notaMedia is not null and notaMedia <> '\\N'
+        and try_cast(nullif(regexp_extract(notaMedia, '^\\s*([+-]?(\\d+(\\.\\d*)?|\\.\\d+)([eE][+-]?\\d+)?)\\s*$', 1), '') as float) is null
+        then 'notaMedia' end
+    ], lambda x: x is not null)) as reasons
+  from movie_rows m)
+select id, tituloPincipal, anoLancamento, tempoMinutos, genero, notaMedia, numeroVotos, generoArtista, nomeArtista,
+  anoNascimento, anoFalecimento, file_path, reasons, len(reasons) > 0 as quarantined
+from marked
+"""

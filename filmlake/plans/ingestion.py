@@ -198,3 +198,37 @@ def batch_files(landed: DataFrame) -> DataFrame:
     return batches.withColumn("_latest", latest).where("_latest = 1").select(
         F.col("landing_key").alias("key"), body.alias("body")
     )
+
+
+# Reference SQL (DuckDB) over the lookup tables.
+
+RESOLVE_INGEST_REQUESTS_SQL = """
+select request_id, tipo, requested_at,
+  case when tipo = 'Drama' then 18 when tipo = 'Romance' then 10749 end as genre_code,
+  genre_code is not null as served, cast(requested_at as date) as run_date,
+  case when genre_code is not null then tipo || '/' || strftime(cast(requested_at as date), '%Y/%m/%d') end as landing_prefix
+from ingest_requests
+"""
+
+TOP_POPULAR_PER_GENRE_SQL = """
+select genre, rank, id, popularity from (
+  select g.genre, c.id, c.popularity,
+    row_number() over (partition by g.genre order by c.popularity desc nulls last, c.id) as rank
+  from catalogue c join (values ('Drama', 18), ('Romance', 10749)) g(genre, code)
+    on list_contains(list_transform(c.genres, lambda x: x.id), g.code))
+where rank <= 200
+"""
+
+ENRICH_MOVIES_SQL = """
+select d.id, d.title, d.release_date, d.popularity, d.vote_average, d.vote_count,
+  list_transform(d.genres, lambda g: g.name) as genres, coalesce(k.kw, []) as keywords, coalesce(c.members, []) as "cast"
+from details d
+left join (select id, list(name order by pos) as kw from keyword_rows group by id) k on k.id = d.id
+left join (select id, list({'name': name, 'character': character, 'gender': gender} order by pos) as members
+           from credit_rows group by id) c on c.id = d.id
+"""
+
+REJECT_FAILED_LOOKUPS_SQL = """
+select c.id, c.popularity, list_transform(c.genres, lambda g: g.name) as genres
+from catalogue c anti join details d on d.id = c.id
+"""

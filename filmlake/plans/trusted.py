@@ -66,3 +66,22 @@ def partition_preview(nested: DataFrame, n: int = 10) -> DataFrame:
     """The first n distinct partition tuples of the trusted nested table."""
     keys = [F.col(c).asc_nulls_first() for c in PARTITION_COLUMNS]
     return nested.select(*PARTITION_COLUMNS).distinct().orderBy(*keys).limit(n)
+
+
+# Reference SQL (DuckDB) over the definitions of ``star.sql``.
+
+TRUSTED_NESTED_SQL = """
+select id, title, release_date, popularity, vote_average, vote_count, genre_main, genres, keywords, "cast",
+  file_path, ingest_year, ingest_month, ingest_day
+from nested
+"""
+
+FEED_LINE_REJECTS_SQL = """
+select file_path, value, modified_at from feed where batch is null
+"""
+
+PARTITION_PREVIEW_SQL = """
+select distinct genre_main, ingest_year, ingest_month, ingest_day from nested
+order by genre_main nulls first, ingest_year nulls first, ingest_month nulls first, ingest_day nulls first
+limit 10
+"""
