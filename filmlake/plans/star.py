@@ -245,3 +245,26 @@ class Star:
     @cached_property
     def film_profile(self) -> DataFrame:
         return film_profile(self.fact_keys, self.dim_movie, self.credits)
+
+
+# Reference SQL (DuckDB) over the definitions of ``star.sql``.
+
+FACT_FLAT_SQL = """
+, fk as (
+  select movie_id, year_id, rating, popularity from (
+    select *, row_number() over (partition by movie_id, year_id order by ingest_date desc nulls last,
+      rating asc nulls first) as rn
+    from fact_src where feed_rank = 1)
+  where rn = 1)
+select k.movie_id, k.rating, k.popularity, c.credit_id, k.year_id from fk k left join dim_credit c on c.movie_id = k.movie_id
+"""
+
+FACT_NESTED_SQL = """
+, fk as (
+  select movie_id, year_id, rating, popularity from (
+    select *, row_number() over (partition by movie_id, year_id order by ingest_date desc nulls last,
+      genre_main asc nulls first, rating asc nulls first, popularity asc nulls first) as rn
+    from fact_src where feed_rank = 0)
+  where rn = 1)
+select k.movie_id, k.rating, k.popularity, c.credit_id, k.year_id from fk k left join dim_credit c on c.movie_id = k.movie_id
+"""
