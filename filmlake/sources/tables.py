@@ -1,7 +1,7 @@
 """Access to the lake's input tables, stored as one Parquet dataset each.
 
-Input column names are a data contract with the upstream exports and are
-kept as they are (including the export's spelling ``tituloPincipal``).
+Input column names are fixed by the upstream exports and are kept as they
+are (including the export's spelling ``tituloPincipal``).
 """
 
 from __future__ import annotations
