@@ -34,7 +34,7 @@ from filmlake.operators import graph
 from filmlake.session import checkpoint_dir, scratch_path
 from filmlake.sources import commits, files, streams
 from filmlake.streaming import feeds
-from filmlake.sources.versioned import VersionedTable
+from filmlake.sources.versioned import BucketedTable, VersionedTable
 from filmlake.sources.tables import (
     FLAT_COLUMNS,
     CATALOGUE,
@@ -549,7 +549,7 @@ def stream_latest_film_state(spark: SparkSession, root: str, state: str | None =
     base = _stream_dirs(spark, "stream_latest", state)
     lines = streams.stream_table(spark, root, FEED_LINES)
     feeds.run_available(lines.writeStream.foreachBatch(feeds.latest_state_sink(base + "/state")), base + "/_checkpoint")
-    return VersionedTable(spark, base + "/state").current()
+    return BucketedTable(spark, base + "/state", "id").current()
 
 
 def stream_popularity_jumps(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
