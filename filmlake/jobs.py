@@ -557,7 +557,7 @@ def stream_popularity_jumps(spark: SparkSession, root: str, state: str | None =
     base = _stream_dirs(spark, "stream_jumps", state)
     lines = streams.stream_table(spark, root, FEED_LINES)
     feeds.run_available(lines.writeStream.foreachBatch(feeds.jumps_sink(base + "/state")), base + "/_checkpoint")
-    return VersionedTable(spark, base + "/state/jumps").current()
+    return BucketedTable(spark, base + "/state/jumps", "id").current()
 
 
 def stream_request_dedup(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
