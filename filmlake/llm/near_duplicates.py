@@ -6,7 +6,8 @@ similarity of 0.8 or more. The join is exact and never compares all pairs:
 1. Documents with equal sets collapse to one representative.
 2. Every shingle is hashed into one of 64 groups; a document's group counts
    are a point. The overlap of two documents is at most the sum of the
-   smaller counts per group, so points bound it.
+   smaller counts per group, so points bound it. Long documents are counted
+   in 512 groups as well, which sharpens the bound for them.
 3. A document's rarest shingles (a fifth of them and one more) decide where
    its point goes: similar documents share at least one of these. Points that
    meet are indexed in an R-tree whose boxes carry the same bound, which finds
@@ -34,7 +35,10 @@ from filmlake.session import scratch_path
 from filmlake.sources.tables import read_table
 
 GROUPS = 64
-PIECE = 8192
+FINE_GROUPS = 512
+LONG = 800
+"""Sets of this size or more also carry FINE_GROUPS counts, as 64 large counts all look alike."""
+PIECE = 4096
 """Documents of one group that meet others in one task, at most."""
 SMALL = 24
 """Groups up to this size are compared directly, without building a tree."""
@@ -67,18 +71,29 @@ def common_shingles(documents: DataFrame) -> np.ndarray:
     return np.sort(found.shingle.to_numpy(dtype=np.int64).view(np.uint64))
 
 
+def group_counts(members: np.ndarray, groups: int, kind: type) -> bytes:
+    """How many members fall into each group, by their hashes' leading bits.
+
+    If a count is too large to store, all are set to the largest value, which
+    bounds any overlap.
+    """
+    tally = np.bincount((members >> np.uint64(64 - groups.bit_length() + 1)).astype(np.int64), minlength=groups)
+    largest = np.iinfo(kind).max
+    return (tally if tally.max() < largest else np.full(groups, largest)).astype(kind).tobytes()
+
+
 def sketch(documents: DataFrame, common: np.ndarray) -> DataFrame:
-    """(doc_id, n, low, high, counts, rare): set size, fingerprint, group counts and rarest shingles."""
+    """(doc_id, n, low, high, counts, fine, rare): set size, fingerprint, group counts and rarest shingles."""
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            n, low, high, counts, rare = [], [], [], [], []
+            n, low, high, counts, fine, rare = [], [], [], [], [], []
             for members in shingle_sets(batch.column(1)):
                 n.append(len(members))
                 low.append(members.sum(dtype=np.uint64))
                 high.append(mix(members ^ np.uint64(0x5851F42D4C957F2D)).sum(dtype=np.uint64))
-                tally = np.bincount((members >> np.uint64(58)).astype(np.int64), minlength=GROUPS)
-                counts.append(np.minimum(tally, 65535).astype(np.uint16).tobytes() if len(members) < 65536 else b"")
+                counts.append(group_counts(members, GROUPS, np.uint16))
+                fine.append(group_counts(members, FINE_GROUPS, np.uint8) if len(members) >= LONG else b"")
                 keep = len(members) // 5 + 1
                 if len(common) and len(members):
                     at = np.minimum(np.searchsorted(common, members), len(common) - 1)
@@ -90,10 +105,11 @@ def sketch(documents: DataFrame, common: np.ndarray) -> DataFrame:
             yield pa.record_batch({
                 "doc_id": batch.column(0), "n": pa.array(n, pa.int64()),
                 "low": np.array(low, np.uint64).view(np.int64), "high": np.array(high, np.uint64).view(np.int64),
-                "counts": pa.array(counts, pa.binary()), "rare": pa.ListArray.from_arrays(pa.array(offsets), pa.array(flat)),
+                "counts": pa.array(counts, pa.binary()), "fine": pa.array(fine, pa.binary()),
+                "rare": pa.ListArray.from_arrays(pa.array(offsets), pa.array(flat)),
             })
 
-    schema = "doc_id long, n long, low long, high long, counts binary, rare array<long>"
+    schema = "doc_id long, n long, low long, high long, counts binary, fine binary, rare array<long>"
     return documents.select("doc_id", "text").mapInArrow(rows, schema)
 
 
@@ -161,28 +177,54 @@ def in_pieces(rows: DataFrame, group: str) -> DataFrame:
     return dealt.withColumns({"i": F.least("_own", "_other"), "j": F.greatest("_own", "_other")}).drop("_own", "_other")
 
 
+class Points:
+    """Count vectors of one task's documents and the bounds they give."""
+
+    def __init__(self, n: np.ndarray, counts: list[bytes], fine: list[bytes]):
+        self.n = n
+        self.counts = np.frombuffer(b"".join(counts), np.uint16).reshape(-1, GROUPS)
+        long = np.array([len(x) > 0 for x in fine], dtype=bool)
+        self.fine_row = np.where(long, np.cumsum(long) - 1, -1)
+        self.fine = np.frombuffer(b"".join(fine), np.uint8).reshape(-1, FINE_GROUPS)
+
+    def possible(self, one: np.ndarray, two: np.ndarray) -> np.ndarray:
+        """Which pairs of rows may be similar."""
+        n, m = self.n[one], self.n[two]
+        fits = similar(np.minimum(n, m), n, m)
+        fits[fits] = similar(np.minimum(self.counts[one[fits]], self.counts[two[fits]]).sum(1, dtype=np.int64), n[fits], m[fits])
+        both = np.flatnonzero(fits & (self.fine_row[one] >= 0) & (self.fine_row[two] >= 0))
+        for part in np.array_split(both, len(both) // 50_000 + 1):
+            least = np.minimum(self.fine[self.fine_row[one[part]]], self.fine[self.fine_row[two[part]]]).sum(1, dtype=np.int64)
+            full = (self.fine[self.fine_row[one[part]], 0] == 255) | (self.fine[self.fine_row[two[part]], 0] == 255)
+            fits[part] = full | similar(least, n[part], m[part])
+        return fits
+
+
 class CountTree:
     """A two-level R-tree of count vectors; boxes keep each group's largest count and the range of sizes."""
 
-    def __init__(self, counts: np.ndarray, n: np.ndarray):
+    def __init__(self, points: Points, begin: int, end: int):
+        self.points = points
+        counts, n = points.counts[begin:end], points.n[begin:end]
         slabs = np.floor(np.log(np.maximum(n, 1)) / 0.1)
-        self.order = np.lexsort((counts[:, 0].astype(int) + counts[:, 1], slabs))
-        self.counts, self.n = counts[self.order], n[self.order]
-        self.starts = np.arange(0, len(n), LEAF)
-        self.most = np.maximum.reduceat(self.counts, self.starts, axis=0)
-        self.low, self.high = np.minimum.reduceat(self.n, self.starts), np.maximum.reduceat(self.n, self.starts)
+        self.rows = begin + np.lexsort((counts[:, 0].astype(int) + counts[:, 1], slabs))
+        self.begin, self.starts = begin, np.arange(0, len(n), LEAF)
+        self.most = np.maximum.reduceat(points.counts[self.rows], self.starts, axis=0)
+        self.low, self.high = (f.reduceat(points.n[self.rows], self.starts) for f in (np.minimum, np.maximum))
         self.alive = np.ones(len(n), dtype=bool)
 
-    def take(self, point: np.ndarray, n: int) -> np.ndarray:
-        """Remove and return the remaining points that may be similar to this one."""
+    def take(self, member: int) -> np.ndarray:
+        """Remove and return the remaining members that may be similar to this one."""
+        row = self.begin + member
+        point, n = self.points.counts[row], self.points.n[row]
         near = np.flatnonzero((5 * self.high >= 4 * n) & (4 * self.low <= 5 * n) & np.logical_or.reduceat(self.alive, self.starts))
         near = near[similar(np.minimum(self.most[near], point).sum(1, dtype=np.int64), n, self.low[near])]
-        rows = (self.starts[near][:, None] + np.arange(LEAF)).ravel()
-        rows = rows[rows < len(self.n)]
-        rows = rows[self.alive[rows]]
-        rows = rows[similar(np.minimum(self.counts[rows], point).sum(1, dtype=np.int64), n, self.n[rows])]
-        self.alive[rows] = False
-        return self.order[rows]
+        places = (self.starts[near][:, None] + np.arange(LEAF)).ravel()
+        places = places[places < len(self.rows)]
+        places = places[self.alive[places]]
+        places = places[self.points.possible(np.full(len(places), row), self.rows[places])]
+        self.alive[places] = False
+        return self.rows[places] - self.begin
 
 
 def spanning_links(size: int, take: Callable[[int], np.ndarray]) -> Iterator[tuple[int, int]]:
@@ -205,40 +247,33 @@ def spanning_links(size: int, take: Callable[[int], np.ndarray]) -> Iterator[tup
                     yield at, found
 
 
-def possible_links(meetings: DataFrame, points: DataFrame) -> DataFrame:
+def possible_links(meetings: DataFrame, sketches: DataFrame) -> DataFrame:
     """(a, b): enough links to connect all documents whose points allow a similarity of 0.8."""
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table, edge in runs(batches, 3):
-            ids, n = table.column(3).to_numpy(), table.column(4).to_numpy()
-            raw = table.column(5).combine_chunks().to_pylist()
-            unbounded = np.full(GROUPS, 65535, np.uint16)
-            counts = np.stack([np.frombuffer(x, np.uint16) if x else unbounded for x in raw])
+            ids = table.column(3).to_numpy()
+            points = Points(table.column(4).to_numpy(), table.column(5).to_pylist(), table.column(6).to_pylist())
             size = np.diff(edge)
             group = np.repeat(np.arange(len(size)), size)
             small = np.repeat(size <= SMALL, size)
             a, b = [], []
             for shift in range(1, min(SMALL, int(size.max()))):
                 one = np.flatnonzero(small[:-shift] & (group[:-shift] == group[shift:]))
-                two = one + shift
-                fits = similar(np.minimum(n[one], n[two]), n[one], n[two])
-                one, two = one[fits], two[fits]
-                fits = similar(np.minimum(counts[one], counts[two]).sum(1, dtype=np.int64), n[one], n[two])
-                a.append(ids[one[fits]])
-                b.append(ids[two[fits]])
+                one = one[points.possible(one, one + shift)]
+                a.append(ids[one])
+                b.append(ids[one + shift])
             for big in np.flatnonzero(size > SMALL):
-                part = slice(edge[big], edge[big + 1])
-                tree, own = CountTree(counts[part], n[part]), ids[part]
-                pairs = list(spanning_links(len(own), lambda i, t=tree, c=counts[part], m=n[part]: t.take(c[i], m[i])))
-                if pairs:
+                own = ids[edge[big] : edge[big + 1]]
+                if pairs := list(spanning_links(len(own), CountTree(points, edge[big], edge[big + 1]).take)):
                     one, two = np.array(pairs).T
                     a.append(own[one])
                     b.append(own[two])
             if a:
                 yield pa.record_batch({"a": np.concatenate(a), "b": np.concatenate(b)})
 
-    placed = in_pieces(meetings, "meeting").join(points.select("doc_id", "n", "counts"), "doc_id")
-    dealt = placed.select("meeting", "i", "j", "doc_id", "n", "counts").repartition("meeting", "i", "j")
+    placed = in_pieces(meetings, "meeting").join(sketches.select("doc_id", "n", "counts", "fine"), "doc_id")
+    dealt = placed.select("meeting", "i", "j", "doc_id", "n", "counts", "fine").repartition("meeting", "i", "j")
     return dealt.sortWithinPartitions("meeting", "i", "j").mapInArrow(link, "a long, b long").distinct()
 
 
