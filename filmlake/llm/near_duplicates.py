@@ -334,3 +334,13 @@ def similar_groups(documents: DataFrame) -> DataFrame:
 def document_groups(spark: SparkSession, root: str) -> DataFrame:
     """The near-duplicate group of every document."""
     return similar_groups(read_table(spark, root, "documents"))
+
+
+def keep_one(documents: DataFrame) -> DataFrame:
+    """The documents without near duplicates: of each group the one with the smallest id stays.
+
+    Of rows that share an id one stays; rows without an id all stay.
+    """
+    groups = similar_groups(documents).where("doc_id = component_id").select("doc_id").distinct()
+    named = documents.where("doc_id is not null").join(groups, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    return named.unionByName(documents.where("doc_id is null")).select(documents.columns)

@@ -30,7 +30,8 @@ def mix(values: np.ndarray) -> np.ndarray:
 
 _LOWER = np.arange(256)
 _LOWER[65:91] += 32
-_BYTE = mix(_LOWER.astype(np.uint64) + np.uint64(1))
+_EXACT = mix(np.arange(1, 257, dtype=np.uint64))
+_BYTE = _EXACT[_LOWER]
 _PLACE = mix(np.arange(1, 65, dtype=np.uint64)) | np.uint64(1)
 """Odd factors that tell a shingle's places apart."""
 
@@ -60,6 +61,14 @@ def text_slices(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]
         row = stop
 
 
+def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, byte_values: np.ndarray | None = None) -> np.ndarray:
+    """Hashes of the byte spans [start, end); by default equal only for equal bytes."""
+    power, inverse = _powers_to(len(data))
+    sums = np.zeros(len(data) + 1, dtype=np.uint64)
+    np.cumsum((_EXACT if byte_values is None else byte_values)[data] * power[: len(data)], out=sums[1:])
+    return mix((sums[ends] - sums[starts]) * inverse[starts])
+
+
 def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words, and where each text's words begin (with the total at the end)."""
     n = len(data)
@@ -73,10 +82,16 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     after = cut[1:].copy()
     after[:-1] |= ~letter[1:]
     starts, ends = np.flatnonzero(letter & before), np.flatnonzero(letter & after) + 1
-    power, inverse = _powers_to(n)
-    sums = np.zeros(n + 1, dtype=np.uint64)
-    np.cumsum(_BYTE[data] * power[:n], out=sums[1:])
-    return mix((sums[ends] - sums[starts]) * inverse[starts]), np.searchsorted(starts, offsets)
+    return span_hashes(data, starts, ends, _BYTE), np.searchsorted(starts, offsets)
+
+
+def word_runs(words: np.ndarray, width: int) -> np.ndarray:
+    """Hashes of every run of ``width`` words."""
+    full = max(0, len(words) - width + 1)
+    runs = np.zeros(full, dtype=np.uint64)
+    for place in range(width):
+        runs += words[place : place + full] * _PLACE[place]
+    return mix(runs + np.uint64(width))
 
 
 def shingle_sets(texts: pa.Array, width: int = 5) -> Iterator[np.ndarray]:
@@ -87,11 +102,7 @@ def shingle_sets(texts: pa.Array, width: int = 5) -> Iterator[np.ndarray]:
     """
     for _, data, offsets in text_slices(texts):
         words, first = word_hashes(data, offsets)
-        full = max(0, len(words) - width + 1)
-        runs = np.zeros(full, dtype=np.uint64)
-        for place in range(width):
-            runs += words[place : place + full] * _PLACE[place]
-        runs = mix(runs + np.uint64(width))
+        runs = word_runs(words, width)
         for begin, end in zip(first[:-1].tolist(), first[1:].tolist(), strict=True):
             if end - begin >= width:
                 yield np.unique(runs[begin : end - width + 1])
