@@ -130,8 +130,14 @@ def parse_batch(value: Column | str) -> Column:
 
 
 def is_document(value: Column | str) -> Column:
-    """True when trimmed text starts and ends like one JSON array or object."""
+    """True when the text is exactly one complete JSON array or object.
+
+    Text that only begins and ends like one, such as two arrays on a line, is
+    told apart by reading it as the single element of an outer array.
+    """
     value = F.col(value) if isinstance(value, str) else value
     text = F.regexp_replace(value, r"^\s+|\s+$", "")
     first, last = F.substring(text, 1, 1), F.substring(text, -1, 1)
-    return ((first == "[") & (last == "]")) | ((first == "{") & (last == "}"))
+    framed = ((first == "[") & (last == "]")) | ((first == "{") & (last == "}"))
+    elements = F.array_size(F.from_json(F.concat(F.lit("["), value, F.lit("]")), T.ArrayType(T.StringType())))
+    return framed & (F.coalesce(elements, F.lit(0)) == 1)

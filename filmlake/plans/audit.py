@@ -17,7 +17,7 @@ def _line_facts(feed_lines: DataFrame) -> DataFrame:
         "modified_at",
         "batch",
         F.col("batch").isNull().alias("rejected"),
-        F.coalesce(F.size("batch"), F.lit(0)).cast("long").alias("n_records"),
+        F.coalesce(F.array_size("batch"), F.lit(0)).cast("long").alias("n_records"),
     )
 
 
@@ -63,10 +63,11 @@ def ingest_run_summary(feed_lines: DataFrame) -> DataFrame:
     films = (
         lines.where(~F.col("rejected"))
         .select("genre", "ingest_date", F.explode("batch").alias("r"))
-        .groupBy("genre", "ingest_date")
+        .groupBy(F.col("genre").alias("_genre"), F.col("ingest_date").alias("_date"))
         .agg(F.count_distinct("r.id").alias("n_films"))
     )
-    return per_day.join(films, ["genre", "ingest_date"], "left").select(
+    same_day = F.col("genre").eqNullSafe(F.col("_genre")) & F.col("ingest_date").eqNullSafe(F.col("_date"))
+    return per_day.join(films, same_day, "left").select(
         "genre",
         "ingest_date",
         "n_files",

@@ -152,8 +152,8 @@ def register_tables(spark: SparkSession, locations: dict[str, str], database: st
 
 DEFAULT_LAKE_SQL = """
 SELECT m.genre, y.year - y.year % 10 AS decade, count(DISTINCT f.movie_id) AS n_films,
-       avg(f.rating) AS avg_fact_rating
-FROM {db}.fact_rating f
+       avg(f.rating) AS avg_film_rating
+FROM (SELECT DISTINCT movie_id, year_id, rating FROM {db}.fact_rating) f
 JOIN {db}.dim_movie m ON m.movie_id = f.movie_id
 LEFT JOIN {db}.dim_year y ON y.year_id = f.year_id
 GROUP BY m.genre, y.year - y.year % 10
