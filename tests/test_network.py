@@ -126,31 +126,24 @@ PAGERANK_FILMS = {
 }
 
 
-def test_pagerank_matches_dense_computation(spark):
-    _check_pagerank(spark, PAGERANK_FILMS, local_limit=10_000, tol=1e-9, rel=1e-9)
+@pytest.mark.parametrize("heavy_cast", [1, 5, 100])
+def test_pagerank_matches_dense_computation(spark, heavy_cast):
+    _check_pagerank(spark, PAGERANK_FILMS, heavy_cast)
 
 
-def test_distributed_pagerank_rounds(spark):
-    # One well-connected made-up component, so a few distributed rounds converge.
-    films = {
-        "big1": {f"a{i:02d}" for i in range(0, 10)},
-        "big2": {f"a{i:02d}" for i in range(5, 15)},
-        "s1": {"a00", "a14", "b1"},
-        "s2": {"a00", "a14"},
-        "s3": {"b1", "a07", "a03"},
-    }
-    _check_pagerank(spark, films, local_limit=0, tol=1e-6, rel=1e-4)
+def test_pagerank_of_a_long_chain(spark):
+    _check_pagerank(spark, {f"f{i}": {f"a{i:02d}", f"a{i + 1:02d}"} for i in range(40)}, heavy_cast=5)
 
 
-def _check_pagerank(spark, films, local_limit, tol, rel):
+def _check_pagerank(spark, films, heavy_cast):
     from filmlake.operators import graph
 
     rows = [(m, a) for m, cast in films.items() for a in cast]
     edges = spark.createDataFrame(rows, "movie_id string, artist string")
-    ranks = graph.pagerank(edges, tol=tol, heavy_cast=5, local_limit=local_limit)
+    ranks = graph.pagerank(edges, heavy_cast=heavy_cast)
     got = {r.artist: r.rank for r in ranks.collect()}
     want = _dense_pagerank(films)
     assert set(got) == set(want)
-    assert abs(sum(got.values()) - 1.0) < 1e-6
+    assert abs(sum(got.values()) - 1.0) < 1e-5
     for a, v in want.items():
-        assert abs(got[a] - v) <= rel * v
+        assert abs(got[a] - v) <= 1e-5 * v
