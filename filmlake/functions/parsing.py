@@ -15,7 +15,7 @@ from filmlake import MISSING_LABEL
 
 # Integer text: optional spaces, optional sign, digits, optional '.' and
 # digits, optional spaces. Group 1 is the integer part.
-INT_TEXT = r"^\s*([+-]?\d+)(\.\d+)?\s*$"
+INT_TEXT = r"^\s*([+-]?\d+)(\.\d*)?\s*$"
 
 # Decimal text with '.' as separator: optional sign, digits with an optional
 # fraction (or a bare fraction), optional exponent, surrounding spaces.

@@ -206,6 +206,18 @@ def artist_age_at_release(spark: SparkSession, root: str) -> DataFrame:
     return analytics.artist_age_at_release(conform_flat_feed(spark, root))
 
 
+def artist_career_span(spark: SparkSession, root: str) -> DataFrame:
+    """Per artist: first and last credited year and the years between without a release."""
+    s = load_star(spark, root)
+    return analytics.artist_career_span(s.credits, s.film_profile)
+
+
+def rating_vote_weighted(spark: SparkSession, root: str) -> DataFrame:
+    """Mean film rating per genre and decade, weighted by votes."""
+    s = load_star(spark, root)
+    return analytics.rating_vote_weighted(star.rated_films(s.fact_sources), s.dim_movie)
+
+
 # Ingestion: selection, enrichment and landing of the metadata service's films.
 
 
@@ -320,6 +332,18 @@ def ingest_run_summary(spark: SparkSession, root: str) -> DataFrame:
     return audit.ingest_run_summary(read_table(spark, root, FEED_LINES))
 
 
+def late_landing_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per genre and month: the share of JSON files that landed after their folder date, and the delays."""
+    return audit.late_landing_report(read_table(spark, root, FEED_LINES))
+
+
+def series_conformed(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Write the series export's Drama and Romance rows as a typed table."""
+    path = out or scratch_path(spark, "series_conformed")
+    files.write_parquet(conform.conform_series_feed(read_table(spark, root, SERIES_ROWS)), path)
+    return files.read_parquet(spark, path)
+
+
 def quarantine_bad_flat_rows(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Mark untypable movies-export rows; write clean and quarantined tables.
 

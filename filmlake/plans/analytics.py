@@ -236,6 +236,27 @@ def artist_filmography(credit_rows: DataFrame, profile: DataFrame) -> DataFrame:
     )
 
 
+def artist_career_span(credits: DataFrame, profile: DataFrame) -> DataFrame:
+    """Per artist: first and last credited release year, and the years between without a release.
+
+    An artist whose films all lack a year has nulls.
+    """
+    years = credits.join(profile.select("movie_id", "year"), "movie_id", "left").select("artist", "year").distinct()
+    first, last = F.min("year"), F.max("year")
+    gaps = (last - first + 1).cast("long") - F.count("year")
+    return years.groupBy("artist").agg(first.alias("first_year"), last.alias("last_year"), gaps.alias("gap_years"))
+
+
+def rating_vote_weighted(rated: DataFrame, movies: DataFrame) -> DataFrame:
+    """Mean rating per genre and decade, each film weighing as much as the votes behind its rating."""
+    films = rated.where("year_id is not null and rating is not null and votes > 0").join(movies.select("movie_id", "genre"), "movie_id")
+    year = F.col("year_id").cast("int")
+    weighted = F.sum(F.col("rating").cast("double") * F.col("votes")) / F.sum("votes")
+    return films.groupBy("genre", (year - year % 10).alias("decade")).agg(
+        F.count("*").alias("n_films"), F.sum("votes").alias("total_votes"), weighted.alias("weighted_rating")
+    )
+
+
 def artist_age_at_release(flat: DataFrame) -> DataFrame:
     """Mean artist age at release per gender label and decade, from birth years."""
     cols = ["id", "nomeArtista", "generoArtista", "anoLancamento", "anoNascimento"]
@@ -389,3 +410,26 @@ from (select distinct id, nomeArtista, generoArtista, anoLancamento, anoNascimen
 where anoLancamento - anoNascimento between 0 and 120
 group by generoArtista, anoLancamento - anoLancamento % 10
 """
+
+ARTIST_CAREER_SPAN_SQL = """
+, years as (select distinct c.artist, p.year from dim_credit c left join film_profile p on p.movie_id = c.movie_id)
+select artist, min(year), max(year), max(year) - min(year) + 1 - count(year) from years group by artist
+"""
+
+RATING_VOTE_WEIGHTED_SQL = """
+, voted as (
+  select cast(id as varchar) as movie_id, release_year as year, round(vote_average::float, 1)::float as rating,
+    popularity::float::double as popularity, vote_count as votes, 0 as feed_rank, ingest_date, genre_main from nested
+  union all
+  select id, anoLancamento, round(notaMedia, 1)::float, 0.0, numeroVotos, 1, ingest_date, null from flat),
+latest as (
+  select * from (
+    select *, row_number() over (partition by movie_id order by year desc nulls last, feed_rank,
+      ingest_date desc nulls last, genre_main nulls first, rating nulls first, popularity nulls first,
+      votes desc nulls last) as place
+    from voted where movie_id is not null)
+  where place = 1)
+select m.genre, l.year - l.year % 10 as decade, count(*), sum(l.votes)::bigint, sum(l.rating::double * l.votes) / sum(l.votes)
+from latest l join dim_movie m on m.movie_id = l.movie_id
+where l.year is not null and l.rating is not null and l.votes > 0 group by 1, 2
+"""

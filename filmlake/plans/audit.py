@@ -48,6 +48,24 @@ def audit_raw_batches(feed_lines: DataFrame) -> DataFrame:
     )
 
 
+def late_landing_report(feed_lines: DataFrame) -> DataFrame:
+    """Per genre and month of the folder date: files, files landed on a later day, and how many days late."""
+    files = feed_lines.groupBy("file_path").agg(F.max("modified_at").alias("landed"))
+    dated = files.select(path_genre("file_path").alias("genre"), path_date("file_path").alias("day"), utc_date("landed").alias("landed"))
+    days = F.date_diff("landed", "day")
+    counts = dated.where("day is not null").groupBy(
+        "genre", F.date_format("day", "yyyy-MM").alias("month"), F.when(days >= 1, days).alias("delay_days")
+    ).agg(F.count("*").alias("n_files"))
+    late = F.when(F.col("delay_days").isNotNull(), F.struct("delay_days", "n_files"))
+    n_late = F.coalesce(F.sum(F.when(F.col("delay_days").isNotNull(), F.col("n_files"))), F.lit(0))
+    return counts.groupBy("genre", "month").agg(
+        F.sum("n_files").alias("n_files"),
+        n_late.alias("n_late"),
+        (n_late / F.sum("n_files")).alias("late_share"),
+        F.array_sort(F.collect_list(late)).alias("delays"),
+    )
+
+
 def ingest_run_summary(feed_lines: DataFrame) -> DataFrame:
     """Per genre and ingestion day: files, lines, records, films, rejects, last landing."""
     lines = _line_facts(feed_lines).select(
@@ -113,3 +131,18 @@ select l.genre, l.ingest_date, count(distinct l.file_path) as n_files, count(*)
 from lines l left join films f on f.genre is not distinct from l.genre and f.ingest_date is not distinct from l.ingest_date
 group by l.genre, l.ingest_date
 """
+
+LATE_LANDING_REPORT_SQL = r"""
+, files as (
+  select file_path, nullif(regexp_extract(file_path, '/([^/]+)/\d{4}/\d{2}/\d{2}/[^/]+$', 1), '') as genre,
+    try_cast(replace(regexp_extract(file_path, '/(\d{4}/\d{2}/\d{2})/[^/]+$', 1), '/', '-') as date) as day,
+    cast(max(modified_at) as date) as landed
+  from feed_lines group by file_path),
+delays as (
+  select genre, strftime(day, '%Y-%m') as month, case when landed > day then landed - day end as delay, count(*) as n
+  from files where day is not null group by 1, 2, 3)
+select genre, month, sum(n)::bigint, coalesce(sum(n) filter (where delay is not null), 0)::bigint,
+  coalesce(sum(n) filter (where delay is not null), 0) / sum(n),
+  coalesce(list({'delay_days': delay, 'n_files': n} order by delay) filter (where delay is not null), [])
+from delays group by genre, month
+"""

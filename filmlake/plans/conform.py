@@ -34,8 +34,17 @@ CONFORMED_COLUMNS = [
 ]
 
 
+SERIES_COLUMNS = [
+    *CONFORMED_COLUMNS[:3],
+    "anoTermino",
+    *CONFORMED_COLUMNS[3:-1],
+    "personagem",
+    "file_path",
+]
+
+
 def _typed(name: str) -> Column:
-    if name in INT_FIELDS:
+    if name in INT_FIELDS or name == "anoTermino":
         return lenient_int(name).alias(name)
     if name in FLOAT_FIELDS:
         return lenient_float(name).alias(name)
@@ -51,6 +60,11 @@ def conform_flat_feed(movie_rows: DataFrame, genres: tuple[str, ...] = STAR_GENR
     return movie_rows.where(F.col("genero").isin(*genres)).select(*[_typed(c) for c in CONFORMED_COLUMNS])
 
 
+def conform_series_feed(series_rows: DataFrame, genres: tuple[str, ...] = STAR_GENRES) -> DataFrame:
+    """Drama and Romance rows of the series export, typed as films are, with end year and character."""
+    return series_rows.where(F.col("genero").isin(*genres)).select(*[_typed(c) for c in SERIES_COLUMNS])
+
+
 def quarantine_flat_rows(movie_rows: DataFrame) -> DataFrame:
     """Every export row with the names of its untypable fields and a verdict.
 
@@ -75,24 +89,38 @@ select id, tituloPincipal, anoLancamento, tempoMinutos, genero, notaMedia, numer
 from flat
 """
 
+SERIES_CONFORMED_SQL = r"""
+, numbers as (
+  select *, '^\s*([+-]?\d+)(\.\d*)?\s*$' as whole, '^\s*([+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?)\s*$' as real
+  from series_rows where genero in ('Drama', 'Romance'))
+select id, tituloPincipal, try_cast(nullif(regexp_extract(anoLancamento, whole, 1), '') as integer),
+  try_cast(nullif(regexp_extract(anoTermino, whole, 1), '') as integer),
+  try_cast(nullif(regexp_extract(tempoMinutos, whole, 1), '') as integer), genero,
+  try_cast(nullif(regexp_extract(notaMedia, real, 1), '') as float),
+  try_cast(nullif(regexp_extract(numeroVotos, whole, 1), '') as integer), generoArtista, nomeArtista,
+  try_cast(nullif(regexp_extract(anoNascimento, whole, 1), '') as integer),
+  try_cast(nullif(regexp_extract(anoFalecimento, whole, 1), '') as integer), personagem, file_path
+from numbers
+"""
+
 QUARANTINE_BAD_FLAT_ROWS_SQL = """
 , marked as (
   select m.*, list_sort(list_filter([
       case when id is null then 'id' end,
       case when anoLancamento is not null and anoLancamento <> '\\N'
-        and try_cast(nullif(regexp_extract(anoLancamento, '^\\s*([+-]?\\d+)(\\.\\d+)?\\s*$', 1), '') as integer) is null
+        and try_cast(nullif(regexp_extract(anoLancamento, '^\\s*([+-]?\\d+)(\\.\\d*)?\\s*$', 1), '') as integer) is null
         then 'anoLancamento' end,
       case when tempoMinutos is not null and tempoMinutos <> '\\N'
-        and try_cast(nullif(regexp_extract(tempoMinutos, '^\\s*([+-]?\\d+)(\\.\\d+)?\\s*$', 1), '') as integer) is null
+        and try_cast(nullif(regexp_extract(tempoMinutos, '^\\s*([+-]?\\d+)(\\.\\d*)?\\s*$', 1), '') as integer) is null
         then 'tempoMinutos' end,
       case when numeroVotos is not null and numeroVotos <> '\\N'
-        and try_cast(nullif(regexp_extract(numeroVotos, '^\\s*([+-]?\\d+)(\\.\\d+)?\\s*$', 1), '') as integer) is null
+        and try_cast(nullif(regexp_extract(numeroVotos, '^\\s*([+-]?\\d+)(\\.\\d*)?\\s*$', 1), '') as integer) is null
         then 'numeroVotos' end,
       case when anoNascimento is not null and anoNascimento <> '\\N'
-        and try_cast(nullif(regexp_extract(anoNascimento, '^\\s*([+-]?\\d+)(\\.\\d+)?\\s*$', 1), '') as integer) is null
+        and try_cast(nullif(regexp_extract(anoNascimento, '^\\s*([+-]?\\d+)(\\.\\d*)?\\s*$', 1), '') as integer) is null
         then 'anoNascimento' end,
       case when anoFalecimento is not null and anoFalecimento <> '\\N'
-        and try_cast(nullif(regexp_extract(anoFalecimento, '^\\s*([+-]?\\d+)(\\.\\d+)?\\s*$', 1), '') as integer) is null
+        and try_cast(nullif(regexp_extract(anoFalecimento, '^\\s*([+-]?\\d+)(\\.\\d*)?\\s*$', 1), '') as integer) is null
         then 'anoFalecimento' end,
       case when notaMedia is not null and notaMedia <> '\\N'
         and try_cast(nullif(regexp_extract(notaMedia, '^\\s*([+-]?(\\d+(\\.\\d*)?|\\.\\d+)([eE][+-]?\\d+)?)\\s*$', 1), '') as float) is null

@@ -16,7 +16,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -129,6 +129,7 @@ def flat_fact_sources(flat: DataFrame) -> DataFrame:
         F.lit(1).alias("feed_rank"),
         path_date("file_path").alias("ingest_date"),
         F.lit(None).cast("string").alias("genre_main"),
+        F.col("numeroVotos").cast("long").alias("votes"),
     )
 
 
@@ -141,19 +142,30 @@ def nested_fact_sources(nested: DataFrame) -> DataFrame:
         F.lit(0).alias("feed_rank"),
         path_date("file_path").alias("ingest_date"),
         "genre_main",
+        F.col("vote_count").alias("votes"),
     )
 
 
 def fact_keys(sources: DataFrame) -> DataFrame:
     """One measure row per (movie_id, year_id): nested first, then latest landing."""
-    order = [
+    return first_by(sources, ["movie_id", "year_id"], _measure_order(), ["rating", "popularity"])
+
+
+def rated_films(sources: DataFrame) -> DataFrame:
+    """(movie_id, year_id, rating, votes) of each film's latest year; tied source rows give their most votes."""
+    order = [*_measure_order(), *sort_key("votes", descending=True)]
+    keys = first_by(sources, ["movie_id", "year_id"], order, ["rating", "votes"])
+    return first_by(keys, ["movie_id"], sort_key("year_id", descending=True), ["year_id", "rating", "votes"])
+
+
+def _measure_order() -> list[Column]:
+    return [
         F.col("feed_rank"),
         *sort_key(F.unix_date("ingest_date"), descending=True),
         *sort_key("genre_main"),
         *sort_key("rating"),
         *sort_key("popularity"),
     ]
-    return first_by(sources, ["movie_id", "year_id"], order, ["rating", "popularity"])
 
 
 def expand_to_credits(keys: DataFrame, keyed_credits: DataFrame) -> DataFrame:
@@ -226,9 +238,13 @@ class Star:
     def dim_credit(self) -> DataFrame:
         return dim_credit(self.credits)
 
+    @cached_property
+    def fact_sources(self) -> DataFrame:
+        return flat_fact_sources(self.flat).unionByName(nested_fact_sources(self.nested))
+
     @cached_property
     def fact_keys(self) -> DataFrame:
-        return fact_keys(flat_fact_sources(self.flat).unionByName(nested_fact_sources(self.nested)))
+        return fact_keys(self.fact_sources)
 
     @cached_property
     def fact_flat(self) -> DataFrame:

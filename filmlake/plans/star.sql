@@ -5,14 +5,14 @@ with
 flat as (
   select
     id, tituloPincipal,
-    try_cast(nullif(regexp_extract(anoLancamento, '^\s*([+-]?\d+)(\.\d+)?\s*$', 1), '') as integer) as anoLancamento,
-    try_cast(nullif(regexp_extract(tempoMinutos, '^\s*([+-]?\d+)(\.\d+)?\s*$', 1), '') as integer) as tempoMinutos,
+    try_cast(nullif(regexp_extract(anoLancamento, '^\s*([+-]?\d+)(\.\d*)?\s*$', 1), '') as integer) as anoLancamento,
+    try_cast(nullif(regexp_extract(tempoMinutos, '^\s*([+-]?\d+)(\.\d*)?\s*$', 1), '') as integer) as tempoMinutos,
     genero,
     try_cast(nullif(regexp_extract(notaMedia, '^\s*([+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?)\s*$', 1), '') as float) as notaMedia,
-    try_cast(nullif(regexp_extract(numeroVotos, '^\s*([+-]?\d+)(\.\d+)?\s*$', 1), '') as integer) as numeroVotos,
+    try_cast(nullif(regexp_extract(numeroVotos, '^\s*([+-]?\d+)(\.\d*)?\s*$', 1), '') as integer) as numeroVotos,
     generoArtista, nomeArtista,
-    try_cast(nullif(regexp_extract(anoNascimento, '^\s*([+-]?\d+)(\.\d+)?\s*$', 1), '') as integer) as anoNascimento,
-    try_cast(nullif(regexp_extract(anoFalecimento, '^\s*([+-]?\d+)(\.\d+)?\s*$', 1), '') as integer) as anoFalecimento,
+    try_cast(nullif(regexp_extract(anoNascimento, '^\s*([+-]?\d+)(\.\d*)?\s*$', 1), '') as integer) as anoNascimento,
+    try_cast(nullif(regexp_extract(anoFalecimento, '^\s*([+-]?\d+)(\.\d*)?\s*$', 1), '') as integer) as anoFalecimento,
     file_path,
     try_cast(nullif(regexp_extract(file_path, '/(\d{4})/(\d{2})/(\d{2})/[^/]+$', 1), '') || '-' ||
              regexp_extract(file_path, '/(\d{4})/(\d{2})/(\d{2})/[^/]+$', 2) || '-' ||

@@ -27,6 +27,8 @@ QUERIES = [
     "popularity_rank_by_year",
     "artist_filmography",
     "artist_age_at_release",
+    "artist_career_span",
+    "rating_vote_weighted",
 ]
 
 

@@ -14,6 +14,8 @@ QUERIES = {
     "feed_line_rejects": trusted.FEED_LINE_REJECTS_SQL,
     "partition_preview": trusted.PARTITION_PREVIEW_SQL,
     "audit_raw_batches": audit.AUDIT_RAW_BATCHES_SQL,
+    "late_landing_report": audit.LATE_LANDING_REPORT_SQL,
+    "series_conformed": conform.SERIES_CONFORMED_SQL,
     "ingest_run_summary": audit.INGEST_RUN_SUMMARY_SQL,
     "resolve_ingest_requests": ingestion.RESOLVE_INGEST_REQUESTS_SQL,
     "top_popular_per_genre": ingestion.TOP_POPULAR_PER_GENRE_SQL,
