@@ -8,6 +8,7 @@ decide when to act on it.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -371,35 +372,27 @@ def latest_film_snapshot(spark: SparkSession, root: str) -> DataFrame:
     return snapshots.latest_film_snapshot(_nested(spark, root))
 
 
+def _merge_films(spark: SparkSession, root: str, table: str, build: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Bring the committed table up to date with all landed days; without new ones nothing is written."""
+    checkpoint_dir(spark)
+    store = VersionedTable(spark, table)
+    merged = snapshots.merge_changed_films(store.current(), snapshots.daily_records(_nested(spark, root)), build)
+    result = store.current() if merged is None else store.commit(merged, None)
+    return result.drop(snapshots.DIGEST)
+
+
 def merge_daily_snapshot(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
-    """Upsert every not-yet-merged ingestion day into the current-films table.
+    """Upsert the ingestion days not yet merged, late ones included, into the current-films table.
 
     The table lives at ``table`` (a new folder by default) as committed
-    versions; a run resumes after the last merged day, so re-running merges
-    nothing twice.
+    versions, so a run after a stop resumes from the last one.
     """
-    store = VersionedTable(spark, table or scratch_path(spark, "current_films"))
-    days = snapshots.daily_records(_nested(spark, root))
-    done = store.watermark()
-    if done is not None:
-        days = days.where(F.col("ingest_date") > F.lit(done).cast("date"))
-    last = days.agg(F.max("ingest_date")).first()[0]
-    if last is None:
-        return store.current()
-    return store.commit(snapshots.merge_days(store.current(), days), last.isoformat())
+    return _merge_films(spark, root, table or scratch_path(spark, "current_films"), snapshots.current_films)
 
 
 def film_rating_history(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
     """Versioned history of each film's title, release date and rating, maintained by merge."""
-    store = VersionedTable(spark, table or scratch_path(spark, "rating_history"))
-    days = snapshots.daily_records(_nested(spark, root))
-    done = store.watermark()
-    if done is not None:
-        days = days.where(F.col("ingest_date") > F.lit(done).cast("date"))
-    last = days.agg(F.max("ingest_date")).first()[0]
-    if last is None:
-        return store.current()
-    return store.commit(snapshots.merge_history(store.current(), days), last.isoformat())
+    return _merge_films(spark, root, table or scratch_path(spark, "rating_history"), snapshots.rating_history)
 
 
 def snapshot_diff(spark: SparkSession, root: str) -> DataFrame:

@@ -28,6 +28,12 @@ def sort_key(c: Column | str, descending: bool = False, nulls_last: bool | None
     return [flag, -c if descending else c]
 
 
+def rows_digest(columns: Sequence[str]) -> Column:
+    """Aggregate that tells whether a group's rows changed, whatever their order; repeats count."""
+    row = F.to_json(F.struct(*columns), {"ignoreNullFields": "false"})
+    return F.sum(F.xxhash64(row).cast("decimal(38,0)"))
+
+
 def first_by(
     df: DataFrame,
     keys: Sequence[str],

@@ -134,7 +134,7 @@ group by l.genre, l.ingest_date
 
 LATE_LANDING_REPORT_SQL = r"""
 , files as (
-  select file_path, nullif(regexp_extract(file_path, '/([^/]+)/\d{4}/\d{2}/\d{2}/[^/]+$', 1), '') as genre,
+  select file_path, nullif(regexp_extract(file_path, 'JSON/([^/]+)', 1), '') as genre,
     try_cast(replace(regexp_extract(file_path, '/(\d{4}/\d{2}/\d{2})/[^/]+$', 1), '/', '-') as date) as day,
     cast(max(modified_at) as date) as landed
   from feed_lines group by file_path),

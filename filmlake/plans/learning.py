@@ -9,13 +9,17 @@ from __future__ import annotations
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import LDA, KMeans
-from pyspark.ml.feature import CountVectorizer, OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
+from pyspark.ml.feature import HashingTF, OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+TOPIC_FEATURES = 1 << 16
+"""Hash buckets of keywords for topics; the model keeps one weight a topic and bucket."""
+
+
 def in_holdout(movie_id: str = "movie_id"):
     return (F.crc32(F.encode(F.col(movie_id), "UTF-8")) % 5) == 0
 
@@ -29,7 +33,7 @@ def _numeric_features(profile: DataFrame) -> DataFrame:
         F.col("n_credits").cast("double").alias("f_credits"),
         F.try_divide(F.col("n_female"), F.col("n_credits")).alias("_fs"),
         (F.col("source") == "nested").cast("double").alias("f_nested"),
-        F.coalesce(F.size("keywords"), F.lit(0)).cast("double").alias("f_keywords"),
+        F.coalesce(F.array_size("keywords"), F.lit(0)).cast("double").alias("f_keywords"),
     ).withColumn("f_female_share", F.coalesce("_fs", F.lit(0.0)))
 
 
@@ -75,7 +79,7 @@ def classify_genre_from_keywords(movies: DataFrame) -> DataFrame:
     )
     pipeline = Pipeline(
         stages=[
-            CountVectorizer(inputCol="kw", outputCol="features", minDF=2.0),
+            HashingTF(inputCol="kw", outputCol="features"),
             LogisticRegression(labelCol="label", featuresCol="features", regParam=0.05, maxIter=100),
         ]
     )
@@ -91,12 +95,16 @@ def classify_genre_from_keywords(movies: DataFrame) -> DataFrame:
 
 
 def keyword_topics(movies: DataFrame, k: int = 8, seed: int = 7) -> DataFrame:
-    """Latent themes of keyword lists (LDA); each film's topic mixture and main topic."""
+    """Latent themes of keyword lists (LDA); each film's topic mixture and main topic.
+
+    Every film trains the model in each iteration. Keywords are hashed, so no
+    vocabulary is gathered and rare keywords count as well.
+    """
     films = movies.where(F.col("movie_id").isNotNull()).select(
         "movie_id", F.filter("keywords", lambda x: x.isNotNull()).alias("kw")
     ).where(F.size("kw") >= 1)
-    vectors = CountVectorizer(inputCol="kw", outputCol="features", minDF=2.0).fit(films).transform(films)
-    model = LDA(k=k, maxIter=20, seed=seed, featuresCol="features").fit(vectors)
+    vectors = HashingTF(inputCol="kw", outputCol="features", numFeatures=TOPIC_FEATURES).transform(films)
+    model = LDA(k=k, maxIter=20, seed=seed, subsamplingRate=1.0, featuresCol="features").fit(vectors)
     mix = vector_to_array("topicDistribution")
     return model.transform(vectors).select(
         "movie_id",
@@ -106,8 +114,13 @@ def keyword_topics(movies: DataFrame, k: int = 8, seed: int = 7) -> DataFrame:
 
 
 def film_clusters(profile: DataFrame, k: int = 6, seed: int = 7) -> DataFrame:
-    """K-means groups of films by rating, popularity, year and cast make-up."""
-    data = _numeric_features(profile).withColumn("f_rating", F.coalesce(F.col("rating").cast("double"), F.lit(0.0)))
+    """K-means groups of films by rating, popularity, year and cast make-up; an unknown year counts as the mean one."""
+    mean_year = F.coalesce(profile.select(F.avg("year")).scalar(), F.lit(0.0))
+    data = _numeric_features(profile).withColumns({
+        "f_rating": F.coalesce(F.col("rating").cast("double"), F.lit(0.0)),
+        "f_year": F.coalesce(F.col("year").cast("double"), mean_year),
+        "f_credits": F.log1p("n_credits"),
+    })
     pipeline = Pipeline(
         stages=[
             VectorAssembler(

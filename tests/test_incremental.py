@@ -47,3 +47,38 @@ def test_star_refresh_equals_full_rebuild(spark, sf001, tmp_path):
     for name in ("dim_movie", "dim_year", "dim_credit", "fact_rating"):
         got = commits.read_version_table(spark, version, name)
         assert rows_of_spark(got) == rows_of_spark(getattr(full, name).select(*got.columns)), name
+
+
+def test_star_refresh_sees_rows_added_to_known_files(spark, sf0001, tmp_path):
+    s = jobs.load_star(spark, sf0001)
+    part = lambda df: df.where(F.pmod(F.xxhash64(*df.columns), F.lit(2)) == 0)
+    target = str(tmp_path / "star")
+    incremental.refresh_star(part(s.flat), part(s.nested), target)
+    version = incremental.refresh_star(s.flat, s.nested, target)
+    for name in ("dim_movie", "dim_year", "dim_credit", "fact_rating"):
+        got = commits.read_version_table(spark, version, name)
+        assert rows_of_spark(got) == rows_of_spark(getattr(s, name).select(*got.columns)), name
+
+
+def test_days_that_land_late_reach_the_merged_tables(spark, tmp_path):
+    # Made-up films for the test: film 1 lands a day between two merged ones, film 2 stays as it was.
+    import json
+
+    def land(rows):
+        root = str(tmp_path / f"inputs{len(rows)}")
+        lines = [
+            (f"/lake/Raw/Api/JSON/Drama/2024/01/{day:02d}/drama_001.json", json.dumps([{"id": film, "title": title}]), None)
+            for day, film, title in rows
+        ]
+        spark.createDataFrame(lines, "file_path string, value string, modified_at timestamp").write.parquet(root + "/feed_lines.parquet")
+        return root
+
+    first = land([(1, 1, "Dawn"), (3, 1, "Dawn"), (1, 2, "Dusk")])
+    later = land([(1, 1, "Dawn"), (3, 1, "Dawn"), (1, 2, "Dusk"), (2, 1, "Noon")])
+    for job in (jobs.merge_daily_snapshot, jobs.film_rating_history):
+        table = str(tmp_path / job.__name__)
+        job(spark, first, table)
+        merged = rows_of_spark(job(spark, later, table))
+        assert merged == rows_of_spark(job(spark, later))
+        assert merged == rows_of_spark(job(spark, later, table))
+    assert len(merged) == 4

@@ -27,3 +27,18 @@ def test_genre_classifier_beats_the_majority(spark, sf001):
     accuracy = sum(r.predicted_genre == r.genre for r in held) / len(held)
     drama = sum(r.genre == "Drama" for r in held) / len(held)
     assert accuracy > max(drama, 1 - drama)
+
+
+def test_every_film_with_keywords_gets_a_mixture(spark, odd_root):
+    films = jobs.dim_movie(spark, odd_root).where("movie_id is not null and exists(keywords, k -> k is not null)")
+    rows = jobs.keyword_topics(spark, odd_root).collect()
+    assert sorted(r.movie_id for r in rows) == sorted(r.movie_id for r in films.collect())
+    for r in rows:
+        assert abs(sum(r.topic_mixture) - 1) < 1e-6
+        assert r.topic_mixture[r.main_topic - 1] == max(r.topic_mixture)
+
+
+def test_clusters_cover_every_film(spark, odd_root):
+    rows = jobs.film_clusters(spark, odd_root).collect()
+    assert len(rows) == jobs.film_profile(spark, odd_root).count()
+    assert len({r.cluster for r in rows}) > 1
