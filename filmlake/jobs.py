@@ -581,9 +581,8 @@ def stream_request_dedup(spark: SparkSession, root: str, state: str | None = Non
     """Ingestion requests without a same-genre request in the hour before."""
     base = _stream_dirs(spark, "stream_dedup", state)
     requests = streams.stream_table(spark, root, INGEST_REQUESTS)
-    kept = feeds.dedup_requests(requests)
-    feeds.run_available(kept.writeStream.format("parquet").option("path", base + "/kept"), base + "/_checkpoint")
-    return spark.read.schema(feeds.DEDUP_OUTPUT).parquet(base + "/kept")
+    feeds.run_available(requests.writeStream.foreachBatch(feeds.dedup_sink(base)), base + "/_checkpoint")
+    return feeds.kept_requests(spark, base)
 
 
 # Reconciliation reports.
