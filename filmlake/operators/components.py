@@ -13,6 +13,16 @@ def _pull_to_minimum(links: DataFrame, low: DataFrame) -> DataFrame:
     return links.join(low, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
 
 
+def _both_ways(links: DataFrame) -> DataFrame:
+    return links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+
+
+def _unsettled(links: DataFrame) -> bool:
+    """Whether a node with a smaller neighbour has other neighbours too; if none has, each component is a star."""
+    nodes = _both_ways(links).groupBy("a").agg(F.min("b").alias("m"), F.count("*").alias("n"))
+    return nodes.agg(F.count_if(F.expr("m < a and n > 1"))).first()[0] > 0
+
+
 def component_labels(links: DataFrame) -> DataFrame:
     """(node, component): the smallest node reachable from each linked node, itself included.
 
@@ -23,24 +33,20 @@ def component_labels(links: DataFrame) -> DataFrame:
     Each round hangs every node's larger neighbours, then its smaller ones,
     under the smallest node in sight. Long chains fold up instead of being
     walked hop by hop, so rounds grow with the logarithm of a component's
-    size. A node with very many links is combined before each shuffle and
-    its join can be split. Every round is checkpointed.
+    size, and links that already form stars need none. A node with very many
+    links is combined before each shuffle and its join can be split. Every
+    round is checkpointed.
     """
     checkpoint_dir(links.sparkSession)
     left, right = links.columns[:2]
     a, b = F.greatest(left, right).alias("a"), F.least(left, right).alias("b")
     links = links.where(F.col(left).isNotNull() & F.col(right).isNotNull() & (F.col(left) != F.col(right))).select(a, b).distinct().checkpoint()
-    before = None
-    while True:
-        both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    while _unsettled(links):
+        both = _both_ways(links)
         low = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
         large = _pull_to_minimum(both.where("b > a"), low).where("a <> b").distinct().checkpoint()
         low = large.groupBy("a").agg(F.min("b").alias("m"))
         small = _pull_to_minimum(large, low).where("a <> b").unionByName(low.withColumnRenamed("m", "b"))
         links = small.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct().checkpoint()
-        now = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if now == before:
-            break
-        before = now
     roots = links.select(F.col("b").alias("node")).distinct().select("node", F.col("node").alias("component"))
     return links.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(roots)
