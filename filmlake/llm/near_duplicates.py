@@ -15,8 +15,8 @@ similarity of 0.8 or more. The join is exact and never compares all pairs:
 4. Documents tied together by possible links form families. A family's texts
    meet once, and true links are verified on the full shingle sets.
 
-Within a group only links that join separate parts are written, so thousands
-of near copies give thousands of links, not millions. Groups too large for
+Within a group each document is tied only to the first one of its part, so
+thousands of near copies give thousands of links, not millions. Groups too large for
 one task are dealt out in pairs of pieces.
 """
 
@@ -228,7 +228,7 @@ class CountTree:
 
 
 def spanning_links(size: int, take: Callable[[int], np.ndarray]) -> Iterator[tuple[int, int]]:
-    """Links that connect what is similar, one fewer than the members of each part.
+    """Links that connect what is similar: each part's first member with all its others.
 
     ``take(i)`` removes and returns the members similar to i that are left.
     """
@@ -244,7 +244,7 @@ def spanning_links(size: int, take: Callable[[int], np.ndarray]) -> Iterator[tup
                 if not seen[found]:
                     seen[found] = True
                     waiting.append(found)
-                    yield at, found
+                    yield seed, found
 
 
 def possible_links(meetings: DataFrame, sketches: DataFrame) -> DataFrame:
@@ -274,7 +274,7 @@ def possible_links(meetings: DataFrame, sketches: DataFrame) -> DataFrame:
 
     placed = in_pieces(meetings, "meeting").join(sketches.select("doc_id", "n", "counts", "fine"), "doc_id")
     dealt = placed.select("meeting", "i", "j", "doc_id", "n", "counts", "fine").repartition("meeting", "i", "j")
-    return dealt.sortWithinPartitions("meeting", "i", "j").mapInArrow(link, "a long, b long").distinct()
+    return dealt.sortWithinPartitions("meeting", "i", "j", "doc_id").mapInArrow(link, "a long, b long").distinct()
 
 
 def verified_links(families: DataFrame) -> DataFrame:
@@ -304,7 +304,7 @@ def verified_links(families: DataFrame) -> DataFrame:
                     yield pa.record_batch({"a": ids[begin:end][one], "b": ids[begin:end][two]})
 
     dealt = in_pieces(families, "family").select("family", "i", "j", "doc_id", "text").repartition("family", "i", "j")
-    return dealt.sortWithinPartitions("family", "i", "j").mapInArrow(link, "a long, b long")
+    return dealt.sortWithinPartitions("family", "i", "j", "doc_id").mapInArrow(link, "a long, b long")
 
 
 def similar_groups(documents: DataFrame) -> DataFrame:
