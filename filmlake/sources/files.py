@@ -12,6 +12,7 @@ from collections.abc import Iterator, Sequence
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
@@ -65,6 +66,19 @@ def read_csv(spark: SparkSession, path: str, sep: str, schema: T.StructType | No
     return reader.csv(path)
 
 
+def read_landed_json(spark: SparkSession, path: str) -> DataFrame:
+    """(file_path, value, modified_at): every line of the JSON files in all folders below ``path``."""
+    lines = spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", "*.json").text(path)
+    return lines.select("_metadata.file_path", "value", F.col("_metadata.file_modification_time").alias("modified_at"))
+
+
+def read_landed_csv(spark: SparkSession, path: str, sep: str, columns: Sequence[str]) -> DataFrame:
+    """An export's text columns and ``file_path``, from the CSV files in all folders below ``path``."""
+    schema = T.StructType([T.StructField(c, T.StringType()) for c in columns])
+    reader = spark.read.options(**CSV_OPTIONS).option("sep", sep).option("multiLine", "true").schema(schema)
+    return reader.option("recursiveFileLookup", "true").option("pathGlobFilter", "*.csv").csv(path).select(*columns, "_metadata.file_path")
+
+
 def write_objects(df: DataFrame, root: str, key_col: str = "key", body_col: str = "body") -> DataFrame:
     """Write each row's ``body`` as one UTF-8 file at ``root/key``.
 
