@@ -3,19 +3,23 @@
 A text is cut into units, each a word with the spaces before it, since no
 piece reaches over such a border. Within a unit the best-scored pair of
 neighbours merges first, the left one on a tie. With dropout, a keyed hash of
-the seed, the unit, its variant and the pair's place decides whether a
-candidate merge is skipped for good, so the same seed always gives the same
-segmentation, and other seeds and occurrences give others. What is no piece of
-the vocabulary is written as bytes, so every text decodes to itself.
-
-All distinct units of a batch are merged together, one step of every unit at a
-time, and are remembered for the next batch.
+the seed, the document, the unit's place in it and the pair's place decides
+whether a candidate merge is skipped for good. So every occurrence of a word is
+drawn by itself, and the same seed always gives the same segmentation. What is
+no piece of the vocabulary is written as bytes, so every text decodes to itself.
+
+Units are merged together, one step of every unit at a time. A segmentation
+follows from the unit and the merges that were skipped on the way, so it is
+remembered under these together with the merges it made. An occurrence that
+skips none of them has this segmentation; one that skips some goes on to the
+segmentation without the first of these. Long units and those with many skipped
+merges seldom come again and are merged occurrence by occurrence.
 """
 
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -30,11 +34,14 @@ from filmlake.sources.tables import read_table
 
 SPACE = "▁"
 MODEL_FILE = "piece_bpe_32k.model"
-VARIANTS = 4
-"""Segmentations that a word can have under one seed."""
+SKIPS = 1
+"""Skipped merges up to which segmentations are remembered. Like LONG, this changes the time only, not the result."""
+LONG = 24
+"""Bytes from which a unit is merged by itself at each occurrence, as it hardly ever skips the same merges again."""
 REMEMBERED = 1_000_000
-"""Distinct units a task remembers before it starts anew."""
+"""Segmentations a task remembers before it starts anew."""
 NONE = np.int32(2**31 - 1)
+Skipped = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
 
 @dataclass(frozen=True)
@@ -87,7 +94,7 @@ class Encoder:
     """Encodes units for one task."""
 
     def __init__(self, pieces: Pieces, dropout: float, seed: int):
-        self.pieces, self.seed = pieces, seed
+        self.pieces, self.seed = pieces, mix(np.array([seed], np.int64).view(np.uint64))
         self.number_of = np.full(0x110000, -1, np.int32)
         for symbol, number in pieces.symbols.items():
             self.number_of[ord(" " if symbol == SPACE else symbol)] = number
@@ -95,46 +102,41 @@ class Encoder:
         self.forget()
 
     def forget(self) -> None:
-        self.known = np.zeros(0, np.uint64)
-        self.starts, self.lengths = np.zeros(0, np.int64), np.zeros(0, np.int64)
-        self.ids = np.zeros(0, np.int32)
+        self.known, self.entry = np.zeros(0, np.uint64), np.zeros(0, np.int64)
+        self.ids, self.lengths = np.zeros(0, np.int32), np.zeros(0, np.int64)
+        self.steps, self.n_steps = np.zeros(0, np.uint64), np.zeros(0, np.int64)
+        self.starts, self.first_step = np.zeros(0, np.int64), np.zeros(0, np.int64)
 
-    def merge(self, left: np.ndarray, right: np.ndarray, key: np.ndarray, place: tuple[np.ndarray, ...]) -> tuple[np.ndarray, np.ndarray]:
-        """(rank, merged number) of neighbouring symbols; NONE where they don't merge or the merge is dropped."""
+    def merge(self, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """(rank, merged number) of neighbouring symbols; NONE where they don't merge."""
         pair = left.astype(np.int64) << 32 | right
         at = np.minimum(np.searchsorted(self.pieces.pairs, pair), len(self.pieces.pairs) - 1)
         merged = self.pieces.merged[at]
-        fits = self.pieces.pairs[at] == pair
-        if self.limit:
-            start, middle, end = (x.astype(np.uint64) for x in place)
-            fits &= mix(key ^ mix(start << np.uint64(42) | middle << np.uint64(21) | end)) >= self.limit
-        return np.where(fits, self.pieces.rank[merged], NONE), merged
-
-    def segment(self, units: list[str], keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Piece ids of all units in a row, and how many each unit has."""
+        return np.where(self.pieces.pairs[at] == pair, self.pieces.rank[merged], NONE), merged
+
+    def segment(self, units: list[str], skipped: Skipped | None) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Piece ids of all units in a row, how many each unit has, and likewise the merges made.
+
+        ``skipped`` tells for units and merges whether the unit skips the merge.
+        """
         length = np.array([len(u) for u in units])
         points = np.frombuffer("".join(units).encode("utf-32-le"), np.uint32)
         begins = np.cumsum(length) - length
         order = np.argsort(length, kind="stable")
-        found, counts, begin = [], [], 0
+        parts, begin = [], 0
         while begin < len(order):
             shortest = int(length[order[begin]])
             stop = int(np.searchsorted(length[order], max(shortest + 3, shortest * 5 // 4), "right"))
             stop = min(stop, begin + max(1, 2_000_000 // int(length[order[stop - 1]])))
             rows = order[begin:stop]
-            ids, n = self.merge_all(points, begins[rows], length[rows], keys[rows])
-            found.append(ids)
-            counts.append(n)
+            parts.append(self.merge_all(points, begins[rows], length[rows], skipped and (lambda r, merges, rows=rows: skipped(rows[r], merges))))
             begin = stop
-        ids, n = np.concatenate(found), np.concatenate(counts)
-        starts = np.empty(len(units), np.int64)
-        starts[order] = np.cumsum(n) - n
-        lengths = np.empty(len(units), np.int64)
-        lengths[order] = n
-        entry = np.arange(lengths.sum()) + np.repeat(starts - (np.cumsum(lengths) - lengths), lengths)
-        return ids[entry], lengths
-
-    def merge_all(self, points: np.ndarray, begins: np.ndarray, length: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        ids, n, steps, n_steps = (np.concatenate(x) for x in zip(*parts, strict=True))
+        back = np.argsort(order)
+        ids = ids[ranges((np.cumsum(n) - n)[back], n[back])]
+        return ids, n[back], steps[ranges((np.cumsum(n_steps) - n_steps)[back], n_steps[back])], n_steps[back]
+
+    def merge_all(self, points: np.ndarray, begins: np.ndarray, length: np.ndarray, skipped: Skipped | None) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """Merge units of about equal length, one merge of each at a time."""
         n, width = len(begins), int(length.max())
         inside = np.arange(width + 1) < length[:, None]
@@ -152,16 +154,22 @@ class Encoder:
             has = middle < length[r]
             rank[r[~has], at[~has]] = NONE
             r, at, middle = r[has], at[has], middle[has]
-            rank[r, at], merged[r, at] = self.merge(symbol[r, at], symbol[r, middle], keys[r], (at, middle, following[r, middle]))
+            ranks, merged[r, at] = self.merge(symbol[r, at], symbol[r, middle])
+            if skipped:
+                fits = np.flatnonzero(ranks < NONE)
+                ranks[fits[skipped(r[fits], merge_names(at[fits], middle[fits], following[r[fits], middle[fits]]))]] = NONE
+            rank[r, at] = ranks
 
         look(*np.nonzero(inside))
-        active = np.arange(n)
+        active, rows, steps = np.arange(n), [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
         while len(active):
             at = rank[active].argmin(1)
             going = rank[active, at] < NONE
             active, at = active[going], at[going]
             gone = following[active, at]
             after = following[active, gone]
+            rows.append(active)
+            steps.append(merge_names(at, gone, after))
             symbol[active, at] = merged[active, at]
             left[active, gone] = False
             rank[active, gone] = NONE
@@ -170,54 +178,114 @@ class Encoder:
             before = previous[active, at]
             has = before >= 0
             look(np.concatenate([active, active[has]]), np.concatenate([at, before[has]]))
+        made = np.concatenate(rows)
+        steps, n_steps = np.concatenate(steps)[np.argsort(made, kind="stable")], np.bincount(made, minlength=n)
         row, at = np.nonzero(left)
         ids = symbol[row, at]
         unknown = np.flatnonzero((ids < 0) | (ids >= self.pieces.size))
         if not len(unknown):
-            return ids.astype(np.int32), np.bincount(row, minlength=n)
+            return ids.astype(np.int32), np.bincount(row, minlength=n), steps, n_steps
         as_bytes = [self.pieces.byte_piece[list(chr(points[i]).encode())] for i in (begins[row] + at)[unknown]]
         sizes = np.ones(len(ids), np.int64)
         sizes[unknown] = [len(x) for x in as_bytes]
         out = np.repeat(ids, sizes)
         out[np.repeat(np.isin(np.arange(len(ids)), unknown), sizes)] = np.concatenate(as_bytes)
-        return out.astype(np.int32), np.bincount(row, weights=sizes, minlength=n).astype(np.int64)
-
-    def learn(self, hashes: np.ndarray, units: list[str]) -> None:
-        """Encode units that were not seen before and remember them."""
-        ids, lengths = self.segment(units, mix(hashes ^ mix(np.array([self.seed], np.uint64))))
-        starts = len(self.ids) + np.cumsum(lengths) - lengths
-        self.ids = np.concatenate([self.ids, ids])
-        known = np.concatenate([self.known, hashes])
+        return out.astype(np.int32), np.bincount(row, weights=sizes, minlength=n).astype(np.int64), steps, n_steps
+
+    def learn(self, names: np.ndarray, units: list[str], skips: np.ndarray) -> None:
+        """Segment units that skip just these merges, and remember the result."""
+        skipped = (lambda r, merges: (skips[r] == merges[:, None]).any(1)) if skips.any() else None
+        ids, lengths, steps, n_steps = self.segment(units, skipped)
+        self.starts = np.concatenate([self.starts, len(self.ids) + np.cumsum(lengths) - lengths])
+        self.first_step = np.concatenate([self.first_step, len(self.steps) + np.cumsum(n_steps) - n_steps])
+        self.ids, self.lengths = np.concatenate([self.ids, ids]), np.concatenate([self.lengths, lengths])
+        self.steps, self.n_steps = np.concatenate([self.steps, steps]), np.concatenate([self.n_steps, n_steps])
+        known = np.concatenate([self.known, names])
         order = np.argsort(known, kind="stable")
-        self.known = known[order]
-        self.starts, self.lengths = np.concatenate([self.starts, starts])[order], np.concatenate([self.lengths, lengths])[order]
-
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """(piece ids, offsets) of many texts."""
+        self.known, self.entry = known[order], np.concatenate([self.entry, np.arange(len(self.entry), len(known))])[order]
+
+    def first_skipped(self, entry: np.ndarray, keys: np.ndarray) -> np.ndarray:
+        """The first merge of these segmentations that an occurrence skips, or 0."""
+        found = np.zeros(len(entry), np.uint64)
+        step = self.first_step[entry]
+        end = step + self.n_steps[entry]
+        going = np.flatnonzero(step < end)
+        step, end, keys = step[going], end[going], keys[going]
+        while len(going):
+            merges = self.steps[step]
+            skip = mix(keys ^ merges) < self.limit
+            found[going[skip]] = merges[skip]
+            step += 1
+            on = ~skip & (step < end)
+            going, step, end, keys = going[on], step[on], end[on], keys[on]
+        return found
+
+    def encode(self, ids: pa.Array, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """(piece ids, offsets) of many texts; the documents' ids are part of what dropout is drawn from."""
         texts = pc.binary_join_element_wise(pa.scalar(" ", pa.large_string()), texts.cast(pa.large_string()).fill_null(""), pa.scalar("", pa.large_string()))
-        ids, counts = [], []
-        for _, data, offsets in text_slices(texts):
+        documents = mix(ids.fill_null(0).to_numpy(zero_copy_only=False).view(np.uint64) ^ self.seed)
+        found, counts = [], []
+        for row, data, offsets in text_slices(texts):
             starts, ends = unit_borders(data, offsets)
             text = np.searchsorted(offsets, starts, "right") - 1
-            hashes = span_hashes(data, starts, ends)
-            if self.limit:
-                occurrence = mix(hashes ^ mix(starts.astype(np.uint64) - offsets[text].astype(np.uint64)))
-                hashes = mix(hashes + (occurrence % np.uint64(VARIANTS)) * np.uint64(0x9E3779B97F4A7C15))
-            distinct, first, inverse = np.unique(hashes, return_index=True, return_inverse=True)
-            new = ~np.isin(distinct, self.known, assume_unique=True)
-            if new.any():
-                whole = data.tobytes()
-                if len(self.known) > REMEMBERED:
-                    self.forget()
-                    new[:] = True
-                self.learn(distinct[new], [whole[starts[i] : ends[i]].decode() for i in first[new]])
-            at = np.searchsorted(self.known, distinct)[inverse]
-            lengths = self.lengths[at]
+            # The text's hash tells documents without an id apart.
+            document = mix(documents[row : row + len(offsets) - 1] ^ span_hashes(data, offsets[:-1], offsets[1:]))
+            keys = mix(document[text] + (starts - offsets[text]).astype(np.uint64))
+            pool, begins, lengths = self.segmentations(data, starts, ends, keys)
             lengths = np.where(np.diff(offsets)[text] > 1, lengths, 0)
-            entry = np.arange(lengths.sum()) - np.repeat(np.cumsum(lengths) - lengths, lengths) + np.repeat(self.starts[at], lengths)
-            ids.append(self.ids[entry])
+            found.append(pool[ranges(begins, lengths)])
             counts.append(np.bincount(text, weights=lengths, minlength=len(offsets) - 1).astype(np.int64))
-        return np.concatenate(ids or [np.zeros(0, np.int32)]), np.concatenate([[0], np.cumsum(np.concatenate(counts or [np.zeros(0, np.int64)]))])
+        return np.concatenate(found or [np.zeros(0, np.int32)]), np.concatenate([[0], np.cumsum(np.concatenate(counts or [np.zeros(0, np.int64)]))])
+
+    def segmentations(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """(piece ids, begins, lengths): where each unit's pieces stand among the ids; ``keys`` decide what it skips."""
+        if len(self.known) > REMEMBERED:
+            self.forget()
+        whole = data.tobytes()
+        alone = (ends - starts >= LONG) & (self.limit > 0)
+        entry = np.zeros(len(starts), np.int64)
+        left = np.flatnonzero(~alone)
+        names, skips = span_hashes(data, starts[left], ends[left]), np.zeros((len(left), SKIPS), np.uint64)
+        for depth in range(SKIPS + 1):
+            distinct, first, inverse = np.unique(names, return_index=True, return_inverse=True)
+            at = np.searchsorted(self.known, distinct)
+            old = np.append(self.known, np.uint64(0))[at] == distinct
+            old &= at < len(self.known)
+            entries = np.empty(len(distinct), np.int64)
+            entries[old] = self.entry[at[old]]
+            if not old.all():
+                new = first[~old]
+                entries[~old] = np.arange(len(self.entry), len(self.entry) + len(new))
+                self.learn(names[new], [whole[starts[i] : ends[i]].decode() for i in left[new]], skips[new])
+            entry[left] = entries[inverse]
+            if not self.limit:
+                break
+            merges = self.first_skipped(entry[left], keys[left])
+            more = merges > 0
+            left, names, skips, merges = left[more], names[more], skips[more], merges[more]
+            if depth < SKIPS:
+                names, skips[:, depth] = mix(names ^ merges), merges
+            else:
+                alone[left] = True
+        if not alone.any():
+            return self.ids, self.starts[entry], self.lengths[entry]
+        rows = np.flatnonzero(alone)
+        ids, n, _, _ = self.segment([whole[starts[i] : ends[i]].decode() for i in rows], lambda r, merges: mix(keys[rows[r]] ^ merges) < self.limit)
+        known = np.where(alone, 0, entry)
+        begins, lengths = (x[known] if len(x) else np.zeros(len(known), np.int64) for x in (self.starts, self.lengths))
+        begins[rows], lengths[rows] = len(self.ids) + np.cumsum(n) - n, n
+        return np.concatenate([self.ids, ids]), begins, lengths
+
+
+def merge_names(start: np.ndarray, middle: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """A number for the merge of two neighbours, by where in the unit they stand."""
+    start, middle, end = (x.astype(np.uint64) for x in (start, middle, end))
+    return mix(start << np.uint64(42) ^ middle << np.uint64(21) ^ end)
+
+
+def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """All places of these spans, one span after the other."""
+    return np.arange(lengths.sum()) + np.repeat(starts - (np.cumsum(lengths) - lengths), lengths)
 
 
 def unit_borders(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -238,8 +306,8 @@ def decode(content: list[bytes], ids: list[int]) -> str:
 def encode_texts(documents: DataFrame, pieces: Pieces, dropout: float = 0.1, seed: int = 0) -> DataFrame:
     """(doc_id, pieces, lossless): piece ids of every whole text, and whether they decode to it.
 
-    ``dropout`` is the share of candidate merges that are skipped; with 0 the
-    segmentation is the model's own. An empty text has no pieces and a null
+    ``dropout`` is the share of candidate merges that are skipped, drawn anew for
+    every occurrence of a word; with 0 the segmentation is the model's own. An empty text has no pieces and a null
     text gives null. Rows are kept one to one.
     """
 
@@ -248,7 +316,7 @@ def encode_texts(documents: DataFrame, pieces: Pieces, dropout: float = 0.1, see
         for whole in batches:
             for begin in range(0, whole.num_rows, 1000):
                 batch = whole.slice(begin, 1000)
-                ids, offsets = encoder.encode(batch.column(1))
+                ids, offsets = encoder.encode(batch.column(0), batch.column(1))
                 same = []
                 for text, start, end in zip(batch.column(1).to_pylist(), offsets[:-1], offsets[1:], strict=True):
                     same.append(None if text is None else decode(pieces.content, ids[start:end].tolist()) == text)

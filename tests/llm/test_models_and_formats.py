@@ -2,6 +2,8 @@
 
 import os
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from filmlake.llm import pieces, preferences, quality, toxicity
@@ -25,6 +27,22 @@ def test_pieces_decode_to_the_text(spark, dropout):
     assert runs[0] == runs[1] and (runs[0] == runs[2]) == (dropout == 0)
 
 
+def test_merges_are_dropped_for_each_occurrence_by_itself(spark, monkeypatch):
+    frame = spark.range(40).selectExpr("id as doc_id", "repeat(' of theatre', 250) as text")
+    vocabulary = pieces.Pieces.load(pieces.default_model())
+    of = [i for i, x in enumerate(vocabulary.content) if x == b" of"]
+    ids = [r.pieces for r in pieces.encode_texts(frame, vocabulary, 0.1).orderBy("doc_id").collect()]
+    # Two merges make " of", so 0.81 of its 10,000 occurrences stay whole, or a little more as a merge has a second way.
+    assert 0.79 < sum(x in of for row in ids for x in row) / 10_000 < 0.93
+    cut = {tuple(row[:40]) for row in ids}
+    assert len(cut) == len(ids)
+    texts = pa.array([" of theatre" * 250, "Hello  world, incomprehensibilities " * 30, ""]), pa.array([0, None, 2], pa.int64())
+    remembered = pieces.Encoder(vocabulary, 0.3, 5).encode(texts[1], texts[0])
+    monkeypatch.setattr(pieces, "LONG", 0)
+    alone = pieces.Encoder(vocabulary, 0.3, 5).encode(texts[1], texts[0])
+    assert all(np.array_equal(a, b) for a, b in zip(remembered, alone, strict=True))
+
+
 def test_preference_pairs(spark):
     # Made-up chat turns.
     a, b, c, d = ("user", "hi"), ("assistant", "hello"), ("assistant", "<|im_end|>go"), ("user", None)
