@@ -8,12 +8,15 @@ hundred bytes need three samples instead of sixty-six:
 
 1. Every string of LENGTH bytes is represented by its KEY-byte part with the
    smallest hash. These parts are the samples (about 3 in 100 positions).
-2. Samples are named by their bytes and sorted by name and place. Names that
-   occur once are done: nothing around them repeats.
-3. Next to each other in that order, samples whose whole surroundings are equal
-   settle all the strings they represent at once.
-4. Where surroundings differ, the remaining suffixes are merged in: each string
-   around such a sample is compared with those of the same name.
+2. Samples are named by their bytes. Names that occur once are done: nothing
+   around them repeats.
+3. Samples of one name whose whole surroundings are equal settle all the
+   strings they represent at once.
+4. Where surroundings differ, the strings themselves are compared by hash.
+
+A phrase can stand in most documents, so no step gathers all samples of a name.
+Each slice of text first settles what repeats within it and passes on one sample
+of a kind; strings are then dealt by their own hash, as only equal ones must meet.
 """
 
 from __future__ import annotations
@@ -22,6 +25,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,6 +36,7 @@ from filmlake.sources.tables import read_table
 
 LENGTH = 100
 KEY = 32
+ALONE, AGAIN, OPEN, MARK = range(4)
 _PLACE = np.uint64((1 << 28) - 1)
 
 
@@ -61,93 +66,113 @@ def sampled(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarr
 
 
 def samples(documents: DataFrame) -> DataFrame:
-    """(name, doc_id, first, last, place, around): every sample with a hash of its surroundings."""
+    """(deal, name, doc_id, first, last, place, around, state): every sample with a hash of its surroundings.
+
+    Samples that are ALONE with their name in a slice of text are dealt by name.
+    A name with several surroundings there sends one MARK instead; its samples
+    are OPEN, or AGAIN if an earlier one is equal, and are dealt evenly.
+    """
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids = batch.column(0).to_numpy()
+            doc_ids = batch.column(0).to_numpy()
             for row, data, offsets in text_slices(batch.column(1)):
                 place, first, last = sampled(data, offsets)
+                if not len(place):
+                    continue
                 text = np.searchsorted(offsets, first, "right") - 1
                 shape = ((place - first) << 16 | (last - first)).astype(np.uint64)
-                around = mix(span_hashes(data, first, last + LENGTH) ^ mix(shape)) if len(place) else np.zeros(0, np.uint64)
-                name = span_hashes(data, place, place + KEY) if len(place) else around
-                begin = offsets[text]
+                around = mix(span_hashes(data, first, last + LENGTH) ^ mix(shape))
+                name = span_hashes(data, place, place + KEY)
+                ids, begin = doc_ids[row + text], offsets[text]
+                order = np.lexsort((first, ids, around, name))
+                name, around, ids, first, last, place = (x[order] for x in (name, around, ids, first - begin, last - begin, place - begin))
+                new = np.append(True, np.diff(name) != 0)
+                again = np.append(False, (np.diff(name) == 0) & (np.diff(around) == 0))
+                group = np.cumsum(new) - 1
+                several = np.bincount(group, weights=~again) > 1
+                state = np.where(again, AGAIN, np.where(several[group], OPEN, ALONE))
+                deal = np.where(state == ALONE, name, mix(name ^ mix(ids.view(np.uint64) + mix(first))))
+                mark = np.flatnonzero(new & several[group])
+                take = np.append(np.arange(len(name)), mark)
+                state, deal = np.append(state, np.full(len(mark), MARK)), np.append(deal, name[mark])
                 yield pa.record_batch({
-                    "name": name.view(np.int64), "doc_id": ids[row + text], "first": first - begin,
-                    "last": last - begin, "place": place - begin, "around": around.view(np.int64),
+                    "deal": deal.view(np.int64), "name": name[take].view(np.int64), "doc_id": ids[take], "first": first[take],
+                    "last": last[take], "place": place[take], "around": around[take].view(np.int64), "state": state.astype(np.int8),
                 })
 
-    schema = "name long, doc_id long, first long, last long, place long, around long"
+    schema = "deal long, name long, doc_id long, first long, last long, place long, around long, state byte"
     return documents.select("doc_id", "text").mapInArrow(rows, schema)
 
 
 def settled(found: DataFrame) -> DataFrame:
-    """(doc_id, start, end, name, place): repeats that whole surroundings settle, and with a name what is left to compare."""
+    """(doc_id, start, end, name): repeats that whole surroundings settle, and with a name what is left to compare."""
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table, edge in runs(batches, 1):
             size = np.diff(edge)
-            several = np.repeat(size > 1, size)
-            if not several.any():
+            part = table.filter(pa.array(np.repeat(size > 1, size) | (table.column(7).to_numpy() != ALONE)))
+            if not part.num_rows:
                 continue
-            part = table.filter(pa.array(several))
-            name, ids, first, last, place, around = (part.column(i).to_numpy() for i in range(6))
-            order = np.lexsort((first, ids, around, name))
-            same = np.append(False, (np.diff(name[order]) == 0) & (np.diff(around[order]) == 0))
-            repeat = np.zeros(len(order), dtype=bool)
-            repeat[order] = same
+            name, ids, first, last, _, around, state = (part.column(i).to_numpy() for i in range(1, 8))
+            order = np.lexsort((first, ids, around, state, name))
+            alone = state[order] == ALONE
+            repeat = state == AGAIN
+            repeat[order[1:]] |= (np.diff(name[order]) == 0) & (np.diff(around[order]) == 0) & alone[1:] & alone[:-1]
             at = np.unique(name, return_inverse=True)[1]
-            mixed = (np.bincount(at, weights=~repeat) > 1)[at]
-            keep = repeat | mixed
+            mixed = (np.bincount(at, weights=~repeat & ((state == ALONE) | (state == MARK))) > 1)[at] | (state == OPEN)
+            keep = (repeat | mixed) & (state != MARK)
             yield pa.record_batch({
-                "doc_id": ids[keep], "start": first[keep], "end": last[keep] + LENGTH,
-                "name": pa.array(name[keep], mask=repeat[keep]), "place": place[keep],
+                "doc_id": ids[keep], "start": first[keep], "end": last[keep] + LENGTH, "name": pa.array(name[keep], mask=repeat[keep]),
             })
 
-    dealt = found.repartition("name").sortWithinPartitions("name")
-    return dealt.mapInArrow(rows, "doc_id long, start long, end long, name long, place long")
+    dealt = found.repartition("deal").sortWithinPartitions("deal")
+    return dealt.mapInArrow(rows, "doc_id long, start long, end long, name long")
 
 
 def compared(documents: DataFrame, left: DataFrame) -> DataFrame:
     """(doc_id, start, end): strings around samples of one name that occurred earlier."""
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Strings by hash; of equal ones in a slice the first, and the others as spans that are known to repeat."""
         for batch in batches:
-            out = []
-            for doc_id, text, parts in zip(*(batch.column(i).to_pylist() for i in range(3)), strict=True):
-                data = text.encode()
-                out += [(x["name"], doc_id, x["start"], x["place"] - x["start"], data[x["start"] : x["end"]]) for x in parts]
-            columns = list(zip(*out, strict=True)) or [()] * 5
-            kinds = (pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.binary())
-            yield pa.record_batch({n: pa.array(c, k) for n, c, k in zip(("name", "doc_id", "start", "ahead", "bytes"), columns, kinds, strict=True)})
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table, _ in runs(batches, 1):
-            name, ids, start, ahead = (table.column(i).to_numpy() for i in range(4))
-            pieces = table.column(4).to_pylist()
-            length = np.array([len(x) for x in pieces])
-            data = np.frombuffer(b"".join(pieces), np.uint8)
-            count = length - LENGTH + 1
-            row = np.repeat(np.arange(len(count)), count)
-            step = np.arange(len(row)) - np.repeat(np.cumsum(count) - count, count)
-            at = (np.cumsum(length) - length)[row] + step
-            value = mix(span_hashes(data, at, at + LENGTH) ^ name[row].view(np.uint64)) + (ahead[row] - step).astype(np.uint64)
-            order = np.lexsort((start[row] + step, ids[row], value))
-            again = order[1:][np.diff(value[order]) == 0]
-            again.sort()
-            if len(again):
-                new = np.flatnonzero(np.append(True, (np.diff(again) != 1) | (np.diff(row[again]) != 0)))
-                stop = again[np.append(new[1:], len(again)) - 1]
-                begin = again[new]
+            doc_ids, parts = batch.column(0).to_numpy(), batch.column(2)
+            owner, (name, first, end) = pc.list_parent_indices(parts).to_numpy(), (x.to_numpy() for x in parts.flatten().flatten())
+            for row, data, offsets in text_slices(batch.column(1)):
+                own = slice(*np.searchsorted(owner, (row, row + len(offsets) - 1)))
+                count = end[own] - first[own] - LENGTH + 1
+                part = np.repeat(np.arange(len(count)), count)
+                start = first[own][part] + np.arange(len(part)) - np.repeat(np.cumsum(count) - count, count)
+                text = owner[own][part] - row
+                at, ids = offsets[text] + start, doc_ids[row + text]
+                value = span_hashes(data, at, at + LENGTH)
+                order = np.lexsort((start, ids, value))
+                again = np.zeros(len(order), dtype=bool)
+                again[order[1:]] = np.diff(value[order]) == 0
+                known = np.flatnonzero(again)
+                new = np.append(True, (np.diff(known) != 1) | (np.diff(part[known]) != 0))[: len(known)]
+                begin, stop = known[new], known[np.append(new[1:], True)[: len(known)]]
+                once = np.flatnonzero(~again)
+                take = np.append(once, begin)
+                deal = np.append(value[once], mix(value[begin] ^ mix(ids[begin].view(np.uint64) + mix(start[begin]))))
                 yield pa.record_batch({
-                    "doc_id": ids[row[begin]], "start": start[row[begin]] + step[begin], "end": start[row[stop]] + step[stop] + LENGTH,
+                    "value": deal.view(np.int64), "name": name[own][part[take]], "doc_id": ids[take], "start": start[take],
+                    "end": np.append(start[once], start[stop]) + LENGTH, "again": np.arange(len(take)) >= len(once),
                 })
 
-    grouped = left.groupBy("doc_id").agg(F.collect_list(F.struct("name", "start", "end", "place")).alias("parts"))
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table, _ in runs(batches, 1):
+            value, name, ids, start, end = (table.column(i).to_numpy() for i in range(5))
+            again = table.column(5).to_numpy()
+            order = np.lexsort((start, ids, again, name, value))
+            repeat = again.copy()
+            repeat[order[1:]] |= (np.diff(value[order]) == 0) & (np.diff(name[order]) == 0)
+            yield pa.record_batch({"doc_id": ids[repeat], "start": start[repeat], "end": end[repeat]})
+
+    grouped = left.groupBy("doc_id").agg(F.collect_list(F.struct("name", "start", "end")).alias("parts"))
     pieces = documents.select("doc_id", "text").join(grouped, "doc_id").select("doc_id", "text", "parts")
-    cut_out = pieces.mapInArrow(cut, "name long, doc_id long, start long, ahead long, bytes binary")
-    return cut_out.repartition("name").sortWithinPartitions("name").mapInArrow(compare, "doc_id long, start long, end long")
+    hashed = pieces.mapInArrow(strings, "value long, name long, doc_id long, start long, end long, again boolean")
+    return hashed.repartition("value").sortWithinPartitions("value").mapInArrow(compare, "doc_id long, start long, end long")
 
 
 def remove_repeats(documents: DataFrame) -> DataFrame:

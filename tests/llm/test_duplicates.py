@@ -57,6 +57,15 @@ def test_repeated_strings(spark):
     assert {r.doc_id: bytes(r.kept) for r in repeats.remove_repeats(_frame(spark, texts)).collect()} == want
 
 
+def test_a_common_phrase_is_spread_over_tasks(spark):
+    rng = random.Random(8)
+    phrase = "the phrase that all of these share, which is long enough to be sampled wherever it stands"
+    texts = ["".join(rng.choices("abcdefgh ", k=120)) + phrase + "".join(rng.choices("abcdefgh ", k=120)) for _ in range(2000)]
+    found = repeats.samples(_frame(spark, texts)).toPandas()
+    assert found.name.value_counts().iloc[0] >= 1000
+    assert found.deal.value_counts().iloc[0] <= 20
+
+
 def test_leaks_are_found_and_clean_texts_are_not(spark):
     rng = random.Random(5)
     words = ["".join(rng.choice("abcdefgh") for _ in range(5)) for _ in range(900)]
