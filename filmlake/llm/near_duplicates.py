@@ -75,7 +75,7 @@ def group_counts(members: np.ndarray, groups: int, kind: type) -> bytes:
     """How many members fall into each group, by their hashes' leading bits.
 
     If a count is too large to store, all are set to the largest value, which
-    bounds any overlap.
+    says that the counts give no bound.
     """
     tally = np.bincount((members >> np.uint64(64 - groups.bit_length() + 1)).astype(np.int64), minlength=groups)
     largest = np.iinfo(kind).max
@@ -183,6 +183,7 @@ class Points:
     def __init__(self, n: np.ndarray, counts: list[bytes], fine: list[bytes]):
         self.n = n
         self.counts = np.frombuffer(b"".join(counts), np.uint16).reshape(-1, GROUPS)
+        self.full = self.counts[:, 0] == np.iinfo(np.uint16).max
         long = np.array([len(x) > 0 for x in fine], dtype=bool)
         self.fine_row = np.where(long, np.cumsum(long) - 1, -1)
         self.fine = np.frombuffer(b"".join(fine), np.uint8).reshape(-1, FINE_GROUPS)
@@ -191,7 +192,8 @@ class Points:
         """Which pairs of rows may be similar."""
         n, m = self.n[one], self.n[two]
         fits = similar(np.minimum(n, m), n, m)
-        fits[fits] = similar(np.minimum(self.counts[one[fits]], self.counts[two[fits]]).sum(1, dtype=np.int64), n[fits], m[fits])
+        least = np.minimum(self.counts[one[fits]], self.counts[two[fits]]).sum(1, dtype=np.int64)
+        fits[fits] = self.full[one[fits]] | self.full[two[fits]] | similar(least, n[fits], m[fits])
         both = np.flatnonzero(fits & (self.fine_row[one] >= 0) & (self.fine_row[two] >= 0))
         for part in np.array_split(both, len(both) // 50_000 + 1):
             least = np.minimum(self.fine[self.fine_row[one[part]]], self.fine[self.fine_row[two[part]]]).sum(1, dtype=np.int64)
@@ -211,6 +213,7 @@ class CountTree:
         self.begin, self.starts = begin, np.arange(0, len(n), LEAF)
         self.most = np.maximum.reduceat(points.counts[self.rows], self.starts, axis=0)
         self.low, self.high = (f.reduceat(points.n[self.rows], self.starts) for f in (np.minimum, np.maximum))
+        self.full = np.logical_or.reduceat(points.full[self.rows], self.starts)
         self.alive = np.ones(len(n), dtype=bool)
 
     def take(self, member: int) -> np.ndarray:
@@ -218,7 +221,8 @@ class CountTree:
         row = self.begin + member
         point, n = self.points.counts[row], self.points.n[row]
         near = np.flatnonzero((5 * self.high >= 4 * n) & (4 * self.low <= 5 * n) & np.logical_or.reduceat(self.alive, self.starts))
-        near = near[similar(np.minimum(self.most[near], point).sum(1, dtype=np.int64), n, self.low[near])]
+        full = self.points.full[row] | self.full[near]
+        near = near[full | similar(np.minimum(self.most[near], point).sum(1, dtype=np.int64), n, self.low[near])]
         places = (self.starts[near][:, None] + np.arange(LEAF)).ravel()
         places = places[places < len(self.rows)]
         places = places[self.alive[places]]

@@ -43,6 +43,14 @@ def test_similarity_groups(spark):
     assert got == {i: (len(s), label[i]) for i, s in enumerate(sets)}
 
 
+def test_sets_too_large_to_count_may_be_similar():
+    size = 6_000_000
+    full = near_duplicates.group_counts(np.arange(70_000, dtype=np.uint64), near_duplicates.GROUPS, np.uint16)
+    points = near_duplicates.Points(np.array([size, size, 10]), [full, full, bytes(2 * near_duplicates.GROUPS)], [b""] * 3)
+    assert points.possible(np.array([0, 0]), np.array([1, 2])).tolist() == [True, False]
+    assert sorted(near_duplicates.CountTree(points, 0, 3).take(0).tolist()) == [0, 1]
+
+
 def test_repeated_strings(spark):
     texts = _corpus(4) + ["De " * 90, "x" * 99, "x" * 100, "x" * 100]
     seen, want = set(), {}
