@@ -3,7 +3,9 @@
 import random
 
 import numpy as np
+from pyspark.sql import functions as F
 
+import corpus_pipeline
 from filmlake.llm import decontamination, near_duplicates, nearest, repeats
 
 
@@ -86,6 +88,13 @@ def test_leaks_are_found_and_clean_texts_are_not(spark):
     assert {(r.doc_id, r.item_id) for r in found.collect()} == {(3, 7), (9, 0)}
 
 
+def test_documents_without_an_id_lose_benchmark_items(spark, sf001):
+    item = spark.read.parquet(f"{sf001}/benchmark.parquet").orderBy(F.length("text").desc()).first().text
+    docs = spark.createDataFrame([(None, item), (1, item), (None, "nothing of it"), (2, "nor here"), (None, None)], "doc_id long, text string")
+    kept = corpus_pipeline.without_benchmark_items(spark, docs, sf001).collect()
+    assert sorted(map(str, kept)) == sorted(map(str, docs.where("text is null or text like 'no%'").collect()))
+
+
 def test_nearest_vectors(spark):
     rng = np.random.default_rng(6)
     points = rng.integers(-50, 50, (300, 8))
