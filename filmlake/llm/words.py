@@ -69,11 +69,9 @@ def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, byte_val
     return mix((sums[ends] - sums[starts]) * inverse[starts])
 
 
-def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all words, and where each text's words begin (with the total at the end)."""
+def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First byte and end of every word; a text's end always ends a word."""
     n = len(data)
-    if not n:
-        return np.zeros(0, dtype=np.uint64), np.zeros(len(offsets), dtype=np.int64)
     letter = ~_WHITE[data]
     cut = np.zeros(n + 1, dtype=bool)
     cut[offsets] = True
@@ -81,7 +79,14 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     before[1:] |= ~letter[:-1]
     after = cut[1:].copy()
     after[:-1] |= ~letter[1:]
-    starts, ends = np.flatnonzero(letter & before), np.flatnonzero(letter & after) + 1
+    return np.flatnonzero(letter & before), np.flatnonzero(letter & after) + 1
+
+
+def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words, and where each text's words begin (with the total at the end)."""
+    if not len(data):
+        return np.zeros(0, dtype=np.uint64), np.zeros(len(offsets), dtype=np.int64)
+    starts, ends = word_spans(data, offsets)
     return span_hashes(data, starts, ends, _BYTE), np.searchsorted(starts, offsets)
 
 
