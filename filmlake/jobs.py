@@ -21,6 +21,7 @@ from filmlake.plans import (
     conform,
     ingestion,
     landing,
+    layers,
     learning,
     matching,
     incremental,
@@ -262,9 +263,7 @@ def extract_genre_feed(spark: SparkSession, root: str, raw_root: str | None = No
     """
     t = _ingest_tables(spark, root)
     raw_root = raw_root or scratch_path(spark, "raw-json")
-    landed, rejected = ingestion.plan_genre_feed(
-        t[INGEST_REQUESTS], t[CATALOGUE], t[DETAILS], t[KEYWORD_ROWS], t[CREDIT_ROWS], ingestion.genre_codes(spark)
-    )
+    landed, rejected = _plan_feed(spark, t, t[INGEST_REQUESTS])
     checkpoint_dir(spark)
     landed = landed.checkpoint(eager=True)
     files.write_objects(ingestion.batch_files(landed), raw_root).write.format("noop").mode("overwrite").save()
@@ -272,6 +271,15 @@ def extract_genre_feed(spark: SparkSession, root: str, raw_root: str | None = No
     return landed.select("request_id", "batch_no", "position", "landing_key", "id", "title", "popularity")
 
 
+def _plan_feed(spark: SparkSession, t: dict[str, DataFrame], requests: DataFrame) -> tuple[DataFrame, DataFrame]:
+    lookups = (t[name] for name in (CATALOGUE, DETAILS, KEYWORD_ROWS, CREDIT_ROWS))
+    return ingestion.plan_genre_feed(requests, *lookups, ingestion.genre_codes(spark))
+
+
+def _latest_landing(movies: DataFrame) -> str:
+    return movies.select(F.max(path_date("file_path")).alias("d")).first()["d"].isoformat()
+
+
 def land_csv_dated(spark: SparkSession, root: str, raw_root: str | None = None, run_date: str | None = None) -> DataFrame:
     """Land the movies and series exports as dated pipe-delimited CSV.
 
@@ -281,8 +289,7 @@ def land_csv_dated(spark: SparkSession, root: str, raw_root: str | None = None,
     movies = read_table(spark, root, MOVIE_ROWS)
     series = read_table(spark, root, SERIES_ROWS)
     if run_date is None:
-        latest = movies.select(F.max(path_date("file_path")).alias("d")).first()["d"]
-        run_date = latest.isoformat()
+        run_date = _latest_landing(movies)
     raw_root = raw_root or scratch_path(spark, "raw-csv")
     return landing.land_csv_dated(spark, {"Movies": movies, "Series": series}, raw_root, run_date)
 
@@ -631,6 +638,38 @@ def publish_star(spark: SparkSession, root: str, target: str | None = None) -> D
     return publish.published_counts(spark, base + "/star")
 
 
+def publish_checked_star(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Publish the star if its keys are unique and its references hold; otherwise the previous one stays.
+
+    Returns one row for each check with its failures and whether the new star was published.
+    """
+    s = load_star(spark, root)
+    frozen = publish.snapshot_inputs(s.flat, s.nested)
+    return publish.publish_checked(publish.star_tables(frozen), target or scratch_path(spark, "checked_star"))
+
+
+def ingest_to_star(spark: SparkSession, root: str, lake: str | None = None, run_date: str | None = None) -> DataFrame:
+    """Take the movies export and all ingestion requests from landing to the published star.
+
+    Every layer reads only the files that the one before has written under
+    ``lake``: raw files under ``Raw``, both trusted tables under ``Trusted``
+    and the star under ``Refined``. Films whose lookup failed go to
+    ``Rejects``. Returns the film profile of the new star. A repeated run, or
+    one with another ``run_date``, gives the same rows.
+    """
+    lake = lake or scratch_path(spark, "lake")
+    t = _ingest_tables(spark, root)
+    movies = read_table(spark, root, MOVIE_ROWS)
+    export = layers.land_export(movies, lake, run_date or _latest_landing(movies))
+    landed, rejected = _plan_feed(spark, t, ingestion.one_request_a_day(t[INGEST_REQUESTS]))
+    layers.land_batches(landed, lake)
+    files.write_parquet(rejected, os.path.join(lake, "Rejects"))
+    flat, nested = layers.build_trusted(spark, lake, export)
+    target = os.path.join(lake, "Refined")
+    publish.write_star(star.Star(conform.conform_flat_feed(flat), nested), target)
+    return publish.profile_from_star(publish.read_star_tables(spark, target))
+
+
 def dashboard_refresh(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Publish the star, then recompute and store every dashboard table from it."""
     base = target or scratch_path(spark, "dashboard")

@@ -116,6 +116,13 @@ def resolve_ingest_requests(requests: DataFrame, codes: dict[str, int] = GENRE_C
     )
 
 
+def one_request_a_day(requests: DataFrame) -> DataFrame:
+    """The last request of each genre text and UTC date; the others would land the same files again."""
+    last = F.max(F.struct("requested_at", "request_id"))
+    days = requests.groupBy("tipo", utc_date("requested_at").alias("run_date")).agg(last.alias("last"))
+    return days.select("last.request_id", "tipo", "last.requested_at")
+
+
 def landing_key(genre: str, run_date: str, batch_no: str):
     """'Genre/yyyy/MM/dd/genre_NNN.json' for a batch."""
     return F.format_string(
@@ -137,15 +144,18 @@ def plan_genre_feed(
 
     Landed records carry request_id, batch_no, position, landing_key, the
     details fields and the nested record to serialize. The ranking is done
-    once per genre, not once per request.
+    once per genre, not once per request, and only ranked films are enriched.
     """
     served = resolve_ingest_requests(requests).where("served").select(
         "request_id", "requested_at", F.col("tipo").alias("genre"), "run_date"
     )
-    selected = served.join(top_popular_per_genre(catalogue, genres, n), "genre")
+    top = top_popular_per_genre(catalogue, genres, n)
+    selected = served.join(top, "genre")
     has_details = details.select("id")
     rejected = selected.join(has_details, "id", "left_anti").select("request_id", "genre", "rank", "id")
-    records = enrich_movies(details, keyword_rows, credit_rows)
+    # Safe to broadcast: at most n films for each served genre.
+    chosen = F.broadcast(top.select("id").distinct())
+    records = enrich_movies(*(rows.join(chosen, "id", "left_semi") for rows in (details, keyword_rows, credit_rows)))
     landed = selected.join(records.withColumnRenamed("popularity", "details_popularity"), "id")
     order = F.row_number().over(Window.partitionBy("request_id").orderBy("rank")) - 1
     landed = (

@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from filmlake.plans import analytics, star
+from filmlake.plans import analytics, star, validation
 from filmlake.session import checkpoint_dir
 from filmlake.sources import commits
 
@@ -27,16 +27,48 @@ def snapshot_inputs(flat: DataFrame, nested: DataFrame) -> star.Star:
 
 def write_star(s: star.Star, target: str, extra: dict[str, DataFrame] | None = None) -> str:
     """Write the four tables (and any extra tables) as a new version and commit it."""
-    spark = s.flat.sparkSession
+    version = stage_tables(star_tables(s) | (extra or {}), target)
+    commits.commit(s.flat.sparkSession, target, version)
+    return version
+
+
+def star_tables(s: star.Star) -> dict[str, DataFrame]:
+    return {name: getattr(s, name) for name in STAR_TABLES}
+
+
+def stage_tables(tables: dict[str, DataFrame], target: str) -> str:
+    """Write tables as a new version that no reader sees before it is committed."""
+    spark = next(iter(tables.values())).sparkSession
     version = commits.new_version(spark, target)
-    tables = {name: getattr(s, name) for name in STAR_TABLES}
-    tables.update(extra or {})
     for name, df in tables.items():
         df.write.mode("overwrite").parquet(os.path.join(version, name))
-    commits.commit(spark, target, version)
     return version
 
 
+def check_star(tables: dict[str, DataFrame]) -> DataFrame:
+    """(check, n_failures) of a star: repeated keys of each table and orphans of each relation."""
+    keys = validation.check_key_integrity(tables).select("check", F.col("n_repeated_keys").alias("n_failures"))
+    relations = validation.check_referential_integrity(*(tables[t] for t in ("fact_rating", "dim_movie", "dim_credit", "dim_year")))
+    return keys.unionByName(relations.select(F.col("relation").alias("check"), F.col("n_orphans").alias("n_failures")))
+
+
+def publish_checked(tables: dict[str, DataFrame], target: str) -> DataFrame:
+    """Stage the star tables, check what was written and commit it only if nothing fails.
+
+    Returns (check, n_failures, passed, published), a row for each check.
+    After a failure, readers keep the version they had.
+    """
+    spark = next(iter(tables.values())).sparkSession
+    version = stage_tables(tables, target)
+    staged = {name: commits.read_version_table(spark, version, name) for name in STAR_TABLES}
+    report = [(r["check"], r["n_failures"], r["n_failures"] == 0) for r in check_star(staged).collect()]
+    published = all(passed for _, _, passed in report)
+    if published:
+        commits.commit(spark, target, version)
+    rows = [(*row, published) for row in report]
+    return spark.createDataFrame(rows, "check string, n_failures long, passed boolean, published boolean")
+
+
 def published_counts(spark: SparkSession, target: str) -> DataFrame:
     """(table_name, n_rows) of the current star, read back from storage."""
     version = commits.current_version(spark, target)

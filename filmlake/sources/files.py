@@ -45,6 +45,7 @@ def read_parquet(spark: SparkSession, path: str, schema: T.StructType | None = N
 
 CSV_OPTIONS = {
     "header": "true",
+    "lineSep": "\n",
     "quote": '"',
     "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
@@ -52,10 +53,15 @@ CSV_OPTIONS = {
 }
 
 
+ROWS_PER_CSV_FILE = 1_000_000
+"""Text with quoted line breaks is read one file a task, so files are kept to a size that one task can read."""
+
+
 def write_csv(df: DataFrame, path: str, sep: str) -> None:
     """Delimited text with a header; fields holding the separator, a quote or a
     line break are quoted with quotes doubled; nulls are empty fields."""
-    df.write.mode("overwrite").options(**CSV_OPTIONS).option("sep", sep).csv(path)
+    writer = df.write.mode("overwrite").options(**CSV_OPTIONS).option("sep", sep)
+    writer.option("maxRecordsPerFile", ROWS_PER_CSV_FILE).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, sep: str, schema: T.StructType | None = None) -> DataFrame:
