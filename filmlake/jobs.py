@@ -17,6 +17,7 @@ from filmlake.functions.parsing import path_date
 from filmlake.plans import (
     analytics,
     approximate,
+    artists,
     audit,
     conform,
     ingestion,
@@ -220,6 +221,25 @@ def rating_vote_weighted(spark: SparkSession, root: str) -> DataFrame:
     return analytics.rating_vote_weighted(star.rated_films(s.fact_sources), s.dim_movie)
 
 
+def compare_films_series(spark: SparkSession, root: str) -> DataFrame:
+    """Films against series: titles, mean rating and cast make-up per genre and decade."""
+    series = conform.conform_series_feed(read_table(spark, root, SERIES_ROWS)).select(*conform.CONFORMED_COLUMNS)
+    no_feed = spark.createDataFrame([], trusted.TRUSTED_NESTED_SCHEMA)
+    return analytics.compare_films_series(_profile(spark, root), star.Star(series, no_feed).film_profile)
+
+
+def dim_artist(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Write the artist dimension, and the table that links each credit_id to its artist_id.
+
+    They go to ``<out>/dim_artist`` and ``<out>/credit_artist``.
+    """
+    path = out or scratch_path(spark, "artists")
+    s = load_star(spark, root)
+    for name, table in zip(("dim_artist", "credit_artist"), artists.dim_artist(s.dim_credit, s.flat), strict=True):
+        files.write_parquet(table, os.path.join(path, name))
+    return files.read_parquet(spark, os.path.join(path, "dim_artist"))
+
+
 # Ingestion: selection, enrichment and landing of the metadata service's films.
 
 
@@ -345,6 +365,11 @@ def late_landing_report(spark: SparkSession, root: str) -> DataFrame:
     return audit.late_landing_report(read_table(spark, root, FEED_LINES))
 
 
+def request_landing_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Ingestion requests against landed files: runs that delivered nothing, and files nobody asked for."""
+    return audit.request_landing_gaps(resolve_ingest_requests(spark, root), read_table(spark, root, FEED_LINES))
+
+
 def series_conformed(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Write the series export's Drama and Romance rows as a typed table."""
     path = out or scratch_path(spark, "series_conformed")
@@ -612,6 +637,15 @@ def cross_feed_duplicates(spark: SparkSession, root: str) -> DataFrame:
     return matching.cross_feed_duplicates(s.flat, s.nested)
 
 
+def unified_films(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Write one catalogue of both feeds' films, in which a film that both hold appears once."""
+    path = out or scratch_path(spark, "unified_films")
+    s = load_star(spark, root)
+    pairs = matching.cross_feed_duplicates(s.flat, s.nested)
+    files.write_parquet(matching.unified_films(s.film_profile, s.credits, pairs), path)
+    return files.read_parquet(spark, path)
+
+
 def keyword_cooccurrence(spark: SparkSession, root: str) -> DataFrame:
     """The twenty keyword pairs found together in most films."""
     movies = load_star(spark, root).dim_movie.where(F.col("movie_id").isNotNull())

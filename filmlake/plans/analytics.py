@@ -270,6 +270,20 @@ def artist_age_at_release(flat: DataFrame) -> DataFrame:
     )
 
 
+def compare_films_series(films: DataFrame, series: DataFrame) -> DataFrame:
+    """Titles, mean rating and cast make-up of films and series, per genre and decade.
+
+    Both inputs are title profiles. Each title counts once, whatever its number
+    of credits; titles without a year form rows with a null decade.
+    """
+    titles = films.withColumn("medium", F.lit("film")).unionByName(series.withColumn("medium", F.lit("series")))
+    return titles.groupBy("medium", "genre", "decade").agg(
+        F.count("*").alias("n_titles"),
+        F.avg(F.col("rating").cast("double")).alias("avg_rating"),
+        *[F.sum(c).alias(c) for c in ("n_credits", "n_female", "n_male")],
+    )
+
+
 # Reference SQL (DuckDB) over the star definitions of ``star.sql``; tests
 # compare each dashboard table with it.
 
@@ -433,3 +447,27 @@ select m.genre, l.year - l.year % 10 as decade, count(*), sum(l.votes)::bigint,
 from latest l join dim_movie m on m.movie_id = l.movie_id
 where l.year is not null and l.rating is not null and l.votes > 0 group by 1, 2
 """
+
+COMPARE_FILMS_SERIES_SQL = r"""
+, series as (
+  select id, genero, tituloPincipal as title, nomeArtista as artist, generoArtista as gender,
+    try_cast(nullif(regexp_extract(anoLancamento, '^\s*([+-]?\d+)(\.\d*)?\s*$', 1), '') as integer) as year,
+    round(try_cast(nullif(regexp_extract(notaMedia, '^\s*([+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?)\s*$', 1), '') as float), 1)::float as rating,
+    try_cast(array_to_string(regexp_extract_all(regexp_extract(file_path, '/(\d{4}/\d{2}/\d{2})/[^/]+$', 1), '\d+'), '-') as date) as landed
+  from series_rows where genero in ('Drama', 'Romance') and id is not null),
+named as (
+  select id, genero as genre from series
+  qualify row_number() over (partition by id order by landed desc nulls last, genero, title nulls first) = 1),
+rated as (
+  select id, year, rating from series
+  qualify row_number() over (partition by id order by year desc nulls last, landed desc nulls last, rating nulls first) = 1),
+members as (select id, artist, min(gender) as gender from series where artist is not null group by id, artist),
+casts as (
+  select id, count(*) as n, count(*) filter (where gender = 'actress') as f, count(*) filter (where gender = 'actor') as m
+  from members group by id),
+titles as (
+  select 'series' as medium, genre, year - year % 10 as decade, rating, coalesce(n, 0) as n, coalesce(f, 0) as f, coalesce(m, 0) as m
+  from named join rated using (id) left join casts using (id)
+  union all select 'film', genre, decade, rating, n_credits, n_female, n_male from film_profile)
+select medium, genre, decade, count(*), avg(rating::double), sum(n), sum(f), sum(m) from titles group by medium, genre, decade
+"""

@@ -66,6 +66,24 @@ def late_landing_report(feed_lines: DataFrame) -> DataFrame:
     )
 
 
+def request_landing_gaps(requests: DataFrame, feed_lines: DataFrame) -> DataFrame:
+    """Per genre and run date: requests, files and records, and whether what was asked for has landed.
+
+    ``requests`` are resolved requests; those that are never served are left
+    out, as are files whose path names no genre or date. Status: ``missing``
+    without a file, ``empty`` without a record, ``unrequested`` without a
+    request, else ``landed``.
+    """
+    asked = requests.where("served").groupBy(F.col("tipo").alias("genre"), "run_date").agg(F.count("*").alias("n_requests"))
+    files = _line_facts(feed_lines).groupBy("file_path").agg(F.sum("n_records").alias("n_records"))
+    days = files.groupBy(path_genre("file_path").alias("genre"), path_date("file_path").alias("run_date")).agg(
+        F.count("*").alias("n_files"), F.sum("n_records").alias("n_records")
+    )
+    both = asked.join(days.where("genre is not null and run_date is not null"), ["genre", "run_date"], "full").fillna(0)
+    status = F.when(F.col("n_files") == 0, "missing").when(F.col("n_records") == 0, "empty").when(F.col("n_requests") == 0, "unrequested")
+    return both.select("genre", "run_date", "n_requests", "n_files", "n_records", status.otherwise("landed").alias("status"))
+
+
 def ingest_run_summary(feed_lines: DataFrame) -> DataFrame:
     """Per genre and ingestion day: files, lines, records, films, rejects, last landing."""
     lines = _line_facts(feed_lines).select(
@@ -146,3 +164,17 @@ select genre, month, sum(n)::bigint, coalesce(sum(n) filter (where delay is not
   coalesce(list({'delay_days': delay, 'n_files': n} order by delay) filter (where delay is not null), [])
 from delays group by genre, month
 """
+
+REQUEST_LANDING_GAPS_SQL = r"""
+, asked as (
+  select tipo as genre, cast(requested_at as date) as run_date, count(*) as n_requests from ingest_requests
+  where tipo in ('Drama', 'Romance') group by 1, 2),
+landed as (
+  select regexp_extract(file_path, 'JSON/([^/]+)', 1) as genre,
+    try_cast(array_to_string(regexp_extract_all(regexp_extract(file_path, '/(\d{4}/\d{2}/\d{2})/[^/]+$', 1), '\d+'), '-') as date) as run_date,
+    count(distinct file_path) as n_files, sum(coalesce(len(batch), 0)) as n_records
+  from feed group by 1, 2 having genre <> '' and run_date is not null)
+select genre, run_date, coalesce(n_requests, 0), coalesce(n_files, 0), coalesce(n_records, 0),
+  case when n_files is null then 'missing' when n_records = 0 then 'empty' when n_requests is null then 'unrequested' else 'landed' end
+from asked full join landed using (genre, run_date)
+"""

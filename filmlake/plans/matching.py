@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from filmlake.functions.parsing import release_year
 from filmlake.functions.text import norm_name
+from filmlake.session import checkpoint_dir
 
 
 def credit_gender_conflicts(candidates: DataFrame) -> DataFrame:
@@ -49,6 +50,58 @@ def cross_feed_duplicates(flat: DataFrame, nested: DataFrame) -> DataFrame:
     return pairs.select("flat_id", "nested_id", "year", "norm_title").distinct()
 
 
+def certain_pairs(pairs: DataFrame) -> DataFrame:
+    """(id, partner, main) of every film in a pair; partner and main are null unless it may be merged.
+
+    Two films are one only if neither is paired with any third. ``main`` is the
+    nested feed's id, or the smaller id where both feeds use both ids.
+    """
+    flat, nested = F.col("flat_id"), F.col("nested_id").cast("string")
+    both = F.array(
+        F.struct(flat.alias("id"), nested.alias("other"), nested.alias("main")), F.struct(nested.alias("id"), flat.alias("other"), nested.alias("main"))
+    )
+    films = pairs.select(F.inline(both)).groupBy("id").agg(F.min("other").alias("other"), F.max("other").alias("last"), F.min("main").alias("main"))
+    alone = films.where(F.col("other") == F.col("last"))
+    merged = (
+        alone.groupBy(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b"))
+        .agg(F.count("*").alias("n"), F.min("main").alias("main"))
+        .where("n = 2")
+        .select("main", F.explode(F.array(F.struct(F.col("a").alias("id"), F.col("b").alias("partner")), F.struct(F.col("b").alias("id"), F.col("a").alias("partner")))).alias("film"))
+    )
+    return films.select("id").join(merged.select("film.*", "main"), "id", "left")
+
+
+def unified_films(profile: DataFrame, credit_rows: DataFrame, pairs: DataFrame) -> DataFrame:
+    """One row per film of either feed; a film that both hold under different ids appears once.
+
+    ``profile`` is the film profile, ``credit_rows`` the credits and ``pairs``
+    the probable duplicates. Films with several candidates stay apart and are
+    marked as ambiguous.
+    """
+    checkpoint_dir(pairs.sparkSession)
+    matches = certain_pairs(pairs).checkpoint()
+    films = profile.join(matches, profile["movie_id"] == matches["id"], "left").where(F.col("main").isNull() | (F.col("main") == F.col("movie_id")))
+    names = credit_rows.select("artist").distinct().withColumn("norm_name", norm_name("artist"))
+    other_ids = matches.where("main != id").select(F.col("id").alias("movie_id"), "main")
+    artists = (
+        credit_rows.join(names, "artist")
+        .join(other_ids, "movie_id", "left")
+        .groupBy(F.coalesce("main", "movie_id").alias("movie_id"))
+        .agg(F.count_distinct("norm_name").alias("n_artists"))
+    )
+    return films.join(artists, "movie_id", "left").select(
+        "movie_id",
+        F.col("partner").alias("merged_id"),
+        "title",
+        "genre",
+        "year",
+        "rating",
+        "popularity",
+        F.coalesce("n_artists", F.lit(0)).alias("n_artists"),
+        (F.col("id").isNotNull() & F.col("main").isNull()).alias("ambiguous"),
+    )
+
+
 # Reference SQL (DuckDB) over the star definitions of ``star.sql``.
 
 CREDIT_GENDER_CONFLICTS_SQL = """
@@ -86,3 +139,26 @@ select row_number() over (order by n desc, a, b) as rank, a, b, n from (
   where x.k is not null and y.k is not null group by x.k, y.k)
 order by n desc, a, b limit 20
 """
+
+UNIFIED_FILMS_SQL = """
+, named as (
+  select t, regexp_replace(regexp_replace(lower(nfc_normalize(t)), '^\\s+|\\s+$', '', 'g'), '\\s+', ' ', 'g') as norm
+  from (select tituloPincipal as t from flat union select title from nested union select artist from credits)),
+pairs as (
+  select distinct f.id as f, cast(n.id as varchar) as n
+  from flat f join named a on a.t = f.tituloPincipal join named b on b.norm = a.norm
+  join nested n on n.title = b.t and n.release_year = f.anoLancamento where f.id <> cast(n.id as varchar)),
+links as (select f as id, n as other from pairs union select n, f from pairs),
+alone as (select id, min(other) as other from links group by id having count(*) = 1),
+merged as (
+  select x.id, x.other from alone x join alone y on y.id = x.other and y.other = x.id
+  where exists (select 1 from pairs where n = x.id and f = x.other)
+    and (x.id < x.other or not exists (select 1 from pairs where n = x.other and f = x.id))),
+artists as (
+  select coalesce(m.id, c.movie_id) as movie_id, count(distinct norm) as n_artists
+  from credits c join named on t = c.artist left join merged m on m.other = c.movie_id group by 1)
+select p.movie_id, m.other as merged_id, title, genre, year, rating, popularity, coalesce(n_artists, 0) as n_artists,
+  m.id is null and p.movie_id in (select id from links) as ambiguous
+from film_profile p left join merged m on m.id = p.movie_id left join artists a on a.movie_id = p.movie_id
+where p.movie_id not in (select other from merged)
+"""
