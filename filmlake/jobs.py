@@ -508,6 +508,11 @@ def co_star_components(spark: SparkSession, root: str) -> DataFrame:
     return network.co_star_components(load_star(spark, root).credits)
 
 
+def co_star_communities(spark: SparkSession, root: str) -> DataFrame:
+    """Communities of artists who mostly work with each other."""
+    return network.co_star_communities(load_star(spark, root).credits)
+
+
 def degrees_from_artist(spark: SparkSession, root: str) -> DataFrame:
     """Co-star hops from the most credited artist to every reachable artist."""
     return network.degrees_from_artist(load_star(spark, root).credits)
