@@ -717,22 +717,31 @@ def dashboard_refresh(spark: SparkSession, root: str, target: str | None = None)
 
 
 def catalog_register(spark: SparkSession, root: str, target: str | None = None, database: str = "filmlake") -> DataFrame:
-    """Write the trusted and star tables and register them as named tables, partitions included."""
+    """Register the trusted and star tables under ``target`` as named tables, partitions included.
+
+    Tables that are not there yet are written first; existing ones are registered as they are.
+    """
     base = target or scratch_path(spark, "catalog")
-    trusted_flat(spark, root, base + "/trusted_flat")
-    publish_star(spark, root, base)
+    if not files.is_written(spark, base + "/trusted_flat"):
+        trusted_flat(spark, root, base + "/trusted_flat")
+    if commits.current_version(spark, base + "/star") is None:
+        publish_star(spark, root, base)
     star_version = commits.current_version(spark, base + "/star")
     locations = {
         "trusted_flat": base + "/trusted_flat",
         "trusted_nested": base + "/_trusted_nested",
         **{t: os.path.join(star_version, t) for t in publish.STAR_TABLES},
     }
-    return publish.register_tables(spark, locations, database, base + "/_database")
+    return publish.register_tables(spark, locations, database, base + "/_database", root)
 
 
 def sql_over_lake(spark: SparkSession, root: str, sql: str | None = None, database: str = "filmlake") -> DataFrame:
-    """Register the lake's tables, then answer SQL over them (default: films and mean rating by genre and decade)."""
-    catalog_register(spark, root, database=database)
+    """Answer SQL over the lake's registered tables (default: films and mean rating by genre and decade).
+
+    Only the first statement over an input folder registers them; later ones just read.
+    """
+    if not publish.is_registered(spark, database, root):
+        catalog_register(spark, root, database=database)
     return spark.sql((sql or publish.DEFAULT_LAKE_SQL).format(db=database))
 
 

@@ -17,11 +17,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from filmlake.operators.survivors import first_by
-from filmlake.session import checkpoint_dir
+from filmlake.session import written
 
 TURNS = 2
 """Turns of both sides before and after merging; the measure hardly rises after two."""
 
+LEAST_GAIN = 0.001
+"""Merging ends when a round raises the measure by no more than this."""
+
 
 def _by_chance(a: Column, b: Column, links: int) -> Column:
     return a * b / F.lit(float(links))
@@ -44,13 +47,14 @@ def _choose(edges: DataFrame, side: str, other: str, links: int) -> DataFrame:
 def _take_turns(edges: DataFrame, films: DataFrame, links: int) -> tuple[DataFrame, DataFrame]:
     """Communities of artists and films after a few turns, beginning with the films' communities."""
     for _ in range(TURNS):
-        artists = _choose(edges.join(films, "movie_id"), "artist", "movie_id", links).checkpoint()
-        films = _choose(edges.join(artists, "artist"), "movie_id", "artist", links).checkpoint()
+        artists = _choose(edges.join(films, "movie_id"), "artist", "movie_id", links)
+        artists = written(artists, "artists")
+        films = written(_choose(edges.join(artists, "artist"), "movie_id", "artist", links), "films")
     return artists, films
 
 
 def merge_step(flows: DataFrame, links: int) -> DataFrame:
-    """(community, root) of the communities that merge, the root included.
+    """(community, root, gain) of the communities that merge, the root included, and what each adds at least.
 
     ``flows`` counts the links from the artists of one community (column a) to
     the films of another (f). Each community picks the one with which merging
@@ -63,38 +67,41 @@ def merge_step(flows: DataFrame, links: int) -> DataFrame:
     pairs = flows.where("a != f").groupBy(F.least("a", "f").alias("x"), F.greatest("a", "f").alias("y")).agg(F.sum("n").alias("n"))
     ends = [sizes.select(F.col("community").alias(c), F.col("k").alias(f"k{c}"), F.col("d").alias(f"d{c}")) for c in "xy"]
     gain = F.col("n") - _by_chance(F.col("kx"), F.col("dy"), links) - _by_chance(F.col("ky"), F.col("dx"), links)
-    gains = pairs.join(ends[0], "x").join(ends[1], "y").select("x", "y", "n", gain.alias("gain")).where("gain > 0")
-    both = gains.unionByName(gains.select(F.col("y").alias("x"), F.col("x").alias("y"), "n", "gain"))
-    picks = first_by(both, ["x"], [-F.col("gain"), F.col("y")], ["y", "n"]).checkpoint()
-    turned = picks.select(F.col("y").alias("x"), F.col("x").alias("y"))
-    mutual = picks.join(turned, ["x", "y"]).select("x", F.least("x", "y").alias("root"))
-    hubs = mutual.select(F.col("x").alias("y"), "root")
-    joining = picks.join(mutual.select("x"), "x", "left_anti").join(hubs, "y").select("x", "root", "n")
-    candidates = mutual.select("x", "root", F.lit(None).cast("long").alias("n")).unionByName(joining).join(ends[0], "x")
-    groups = candidates.groupBy("root").agg(F.sum("kx").alias("k"), F.sum("dx").alias("d"))
-    rest = _by_chance(F.col("kx"), F.col("d") - F.col("dx"), links) + _by_chance(F.col("dx"), F.col("k") - F.col("kx"), links)
-    accepted = F.col("n").isNull() | (F.col("n") > rest)
-    return candidates.join(groups, "root").where(accepted).select(F.col("x").alias("community"), "root")
+    gains = pairs.join(ends[0], "x").join(ends[1], "y").withColumn("gain", gain).where("gain > 0")
+    sides = [F.struct(F.col(x).alias("x"), F.col(y).alias("y"), F.col(f"k{x}").alias("k"), F.col(f"d{x}").alias("d"), "n", "gain") for x, y in ("xy", "yx")]
+    picks = first_by(gains.select(F.inline(F.array(*sides))), ["x"], [-F.col("gain"), F.col("y")], ["y", "n", "k", "d", "gain"])
+    picks = written(picks, "picks")
+    answers = picks.select(F.col("x").alias("y"), F.col("y").alias("answer"))
+    picks = written(picks.join(answers, "y").withColumn("mutual", F.col("answer") == F.col("x")), "picks")
+    hubs = picks.where("mutual").select(F.col("x").alias("y"), F.least("x", "y").alias("root"))
+    candidates = picks.join(hubs, "y")
+    groups = candidates.groupBy("root").agg(F.sum("k").alias("all_k"), F.sum("d").alias("all_d"))
+    rest = _by_chance(F.col("k"), F.col("all_d") - F.col("d"), links) + _by_chance(F.col("d"), F.col("all_k") - F.col("k"), links)
+    accepted = candidates.join(groups, "root").where(F.col("mutual") | (F.col("n") > rest))
+    return accepted.select(F.col("x").alias("community"), "root", F.when(F.col("mutual"), F.col("gain") / 2).otherwise(F.col("n") - rest).alias("gain"))
 
 
 def _moved(df: DataFrame, column: str, roots: DataFrame) -> DataFrame:
     """``df`` with the communities in ``column`` replaced by what they merged into."""
-    joined = df.join(roots.withColumnRenamed("community", column), column, "left")
+    joined = df.join(roots.select(F.col("community").alias(column), "root"), column, "left")
     return joined.withColumn(column, F.coalesce("root", column)).drop("root")
 
 
 def communities(edges: DataFrame) -> DataFrame:
     """(artist, community) for distinct (movie_id, artist) edges; a community is named after its first artist."""
-    checkpoint_dir(edges.sparkSession)
-    edges = edges.select("movie_id", "artist").checkpoint()
+    edges = written(edges.select("movie_id", "artist"), "edges")
     links = edges.count()
     each_film = edges.select("movie_id", F.col("movie_id").alias("community")).distinct()
     artists, films = _take_turns(edges, each_film, links)
     tagged = edges.join(artists.withColumnRenamed("community", "a"), "artist").join(films.withColumnRenamed("community", "f"), "movie_id")
-    flows = tagged.groupBy("a", "f").agg(F.count("*").alias("n")).checkpoint()
-    while not (roots := merge_step(flows, links).checkpoint()).isEmpty():
-        flows = _moved(_moved(flows, "a", roots), "f", roots).groupBy("a", "f").agg(F.sum("n").alias("n")).checkpoint()
-        films = _moved(films, "community", roots).checkpoint()
+    flows = written(tagged.groupBy("a", "f").agg(F.count("*").alias("n")), "flows")
+    gained = links
+    while gained > LEAST_GAIN * links:
+        roots = written(merge_step(flows, links), "roots")
+        gained = roots.agg(F.coalesce(F.sum("gain"), F.lit(0.0))).first()[0]
+        moved = _moved(_moved(flows, "a", roots), "f", roots)
+        flows = written(moved.groupBy("a", "f").agg(F.sum("n").alias("n")), "flows")
+        films = written(_moved(films, "community", roots), "films")
     artists, _ = _take_turns(edges, films, links)
     names = artists.groupBy("community").agg(F.min("artist").alias("name"))
     return artists.join(names, "community").select("artist", F.col("name").alias("community"))

@@ -160,7 +160,21 @@ TABLE_SCHEMAS = {
 PARTITIONS = {"trusted_nested": ["genre_main", "ingest_year", "ingest_month", "ingest_day"]}
 
 
-def register_tables(spark: SparkSession, locations: dict[str, str], database: str, db_location: str) -> DataFrame:
+INPUTS = "filmlake.inputs"
+"""Table property that names the input folder a registered table was built from."""
+
+
+def is_registered(spark: SparkSession, database: str, inputs: str) -> bool:
+    """Whether the database holds every table of the lake, built from the folder ``inputs``."""
+    for name in TABLE_SCHEMAS:
+        if not spark.catalog.tableExists(f"{database}.{name}"):
+            return False
+        if spark.sql(f"SHOW TBLPROPERTIES {database}.{name} ('{INPUTS}')").first()["value"] != inputs:
+            return False
+    return True
+
+
+def register_tables(spark: SparkSession, locations: dict[str, str], database: str, db_location: str, inputs: str) -> DataFrame:
     """Register each table over its stored data; recover partitions of partitioned ones.
 
     Returns one row per registered column with its type and partition flag.
@@ -171,7 +185,7 @@ def register_tables(spark: SparkSession, locations: dict[str, str], database: st
         parts = PARTITIONS.get(name)
         spark.sql(f"DROP TABLE IF EXISTS {database}.{name}")
         partitioned = f" PARTITIONED BY ({', '.join(parts)})" if parts else ""
-        spark.sql(f"CREATE TABLE {database}.{name} ({schema}) USING parquet{partitioned} LOCATION '{path}'")
+        spark.sql(f"CREATE TABLE {database}.{name} ({schema}) USING parquet{partitioned} LOCATION '{path}' TBLPROPERTIES ('{INPUTS}'='{inputs}')")
         if parts:
             spark.catalog.recoverPartitions(f"{database}.{name}")
     rows = [

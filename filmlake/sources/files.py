@@ -36,6 +36,12 @@ def write_partitioned(df: DataFrame, path: str, keys: Sequence[str]) -> None:
     )
 
 
+def is_written(spark: SparkSession, path: str) -> bool:
+    """Whether a table was completely written to ``path``."""
+    marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS")
+    return marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(marker)
+
+
 def read_parquet(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
     reader = spark.read
     if schema is not None:

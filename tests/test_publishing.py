@@ -59,6 +59,20 @@ def test_registered_tables_count_like_their_jobs(spark, sf001, tmp_path):
     assert all(m is None or len(m) == 2 for m in months)
 
 
+def test_statements_read_registered_tables_without_writing(spark, sf0001, odd_root, tmp_path, monkeypatch):
+    jobs.catalog_register(spark, sf0001, target=str(tmp_path / "lake"), database="lake_sql")
+    version = commits.current_version(spark, str(tmp_path / "lake/star"))
+    with monkeypatch.context() as reading:
+        reading.setattr(jobs, "scratch_path", None)  # anything that writes needs a place
+        n_films = jobs.sql_over_lake(spark, sf0001, "select count(*) as n from {db}.dim_movie", "lake_sql").first().n
+        assert jobs.sql_over_lake(spark, sf0001, database="lake_sql").count() > 0
+    assert n_films == commits.read_version_table(spark, version, "dim_movie").count()
+    jobs.catalog_register(spark, sf0001, target=str(tmp_path / "lake"), database="lake_sql")
+    assert commits.current_version(spark, str(tmp_path / "lake/star")) == version
+    other = jobs.sql_over_lake(spark, odd_root, "select count(*) as n from {db}.trusted_flat", "lake_sql").first().n
+    assert other == spark.read.parquet(os.path.join(odd_root, "movie_rows.parquet")).count()
+
+
 def test_unsupported_genres_select_nothing(spark):
     # Made-up requests: wrong case, trailing space and null are not served.
     requests = spark.createDataFrame(
