@@ -13,7 +13,6 @@ import os
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from filmlake.llm import decontamination, near_duplicates, personal_data, pieces, quality
 from filmlake.session import scratch_path
@@ -36,10 +35,7 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 def without_benchmark_items(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that contain no item of the benchmark."""
     items = decontamination.question_and_answer(read_table(spark, sf_dir, "benchmark"))
-    # Texts are told apart by their hash, as a document may have no id.
-    text = F.xxhash64("text")
-    leaks = decontamination.find_leaks(docs.select(text.alias("doc_id"), "text"), items).select(F.col("doc_id").alias("leak"))
-    return docs.join(leaks, text == F.col("leak"), "left_anti")
+    return decontamination.without_leaks(docs, items)
 
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -155,24 +155,28 @@ def _found(part: np.ndarray, text: np.ndarray) -> float:
     return float(np.isin(word_runs(part, width), word_runs(text, width)).mean()) if width else 1.0
 
 
+def leaks_of(texts: pa.Array, index: Index, threshold: float, overlap: float) -> Iterator[tuple[int, int, float, float, float]]:
+    """(row, item_id, score, question_overlap, answer_overlap) of every item found in the texts."""
+    for row, data, offsets in text_slices(texts):
+        words, first = word_hashes(data, offsets)
+        best: dict[tuple[int, int], float] = {}
+        for text, begin, end, block in promising(index, words, first, threshold):
+            present = set(words[begin:end].tolist())
+            for item in range(block * BLOCK, min((block + 1) * BLOCK, len(index.items))):
+                score = sum(w for term, w in index.weights[item].items() if term in present)
+                if score >= threshold:
+                    best[text, item] = max(score, best.get((text, item), 0.0))
+        for (text, item), score in best.items():
+            own = words[first[text] : first[text + 1]]
+            question, answer = _found(index.questions[item], own), _found(index.answers[item], own)
+            if question >= overlap and answer >= overlap:
+                yield row + text, int(index.items[item]), min(score, 1.0), question, answer
+
+
 def _search(documents: DataFrame, index: Index, threshold: float, overlap: float) -> DataFrame:
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            leaks = []
-            for row, data, offsets in text_slices(batch.column(1)):
-                words, first = word_hashes(data, offsets)
-                best: dict[tuple[int, int], float] = {}
-                for text, begin, end, block in promising(index, words, first, threshold):
-                    present = set(words[begin:end].tolist())
-                    for item in range(block * BLOCK, min((block + 1) * BLOCK, len(index.items))):
-                        score = sum(w for term, w in index.weights[item].items() if term in present)
-                        if score >= threshold:
-                            best[text, item] = max(score, best.get((text, item), 0.0))
-                for (text, item), score in best.items():
-                    own = words[first[text] : first[text + 1]]
-                    question, answer = _found(index.questions[item], own), _found(index.answers[item], own)
-                    if question >= overlap and answer >= overlap:
-                        leaks.append((batch.column(0)[row + text].as_py(), int(index.items[item]), min(score, 1.0), question, answer))
+            leaks = [(batch.column(0)[row].as_py(), *rest) for row, *rest in leaks_of(batch.column(1), index, threshold, overlap)]
             names = ("doc_id", "item_id", "score", "question_overlap", "answer_overlap")
             kinds = (pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.float64())
             columns = list(zip(*leaks, strict=True)) if leaks else [()] * 5
@@ -181,6 +185,17 @@ def _search(documents: DataFrame, index: Index, threshold: float, overlap: float
     return documents.select("doc_id", "text").mapInArrow(search, RESULT)
 
 
+def _indexes(items: DataFrame) -> Iterator[Index]:
+    """Indexes that together hold all items, each small enough for a task."""
+    items = items.where("item_id is not null").dropDuplicates(["item_id"])
+    passes = -(-items.count() // ITEMS_PER_PASS)
+    postings = weighted_terms(items)
+    for part in range(passes):
+        own = F.pmod(F.xxhash64("item_id"), F.lit(passes)) == part
+        if index := build_index(items.where(own), postings.where(own)):
+            yield index
+
+
 def find_leaks(documents: DataFrame, items: DataFrame, threshold: float = THRESHOLD, overlap: float = OVERLAP) -> DataFrame:
     """(doc_id, item_id, score, question_overlap, answer_overlap): items found in documents.
 
@@ -190,18 +205,33 @@ def find_leaks(documents: DataFrame, items: DataFrame, threshold: float = THRESH
     have no passages. Each row of ``documents`` is searched on its own, so a
     repeated row gives repeated results.
     """
-    spark = documents.sparkSession
-    items = items.where("item_id is not null").dropDuplicates(["item_id"])
-    passes = -(-items.count() // ITEMS_PER_PASS)
-    postings = weighted_terms(items)
-    found = spark.createDataFrame([], RESULT)
-    for part in range(passes):
-        own = F.pmod(F.xxhash64("item_id"), F.lit(passes)) == part
-        if index := build_index(items.where(own), postings.where(own)):
-            found = found.unionByName(_search(documents, index, threshold, overlap))
+    found = documents.sparkSession.createDataFrame([], RESULT)
+    for index in _indexes(items):
+        found = found.unionByName(_search(documents, index, threshold, overlap))
     return found
 
 
+def without_leaks(documents: DataFrame, items: DataFrame, threshold: float = THRESHOLD, overlap: float = OVERLAP) -> DataFrame:
+    """The documents in which :func:`find_leaks` finds no item, with all their columns.
+
+    Rows are judged as they are read, so nothing is joined or shuffled, and
+    rows without an id or with a repeated one are treated like any other.
+    """
+
+    def clean(index: Index):
+        def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                kept = np.ones(batch.num_rows, dtype=bool)
+                kept[[row for row, *_ in leaks_of(batch.column("text"), index, threshold, overlap)]] = False
+                yield batch.filter(pa.array(kept))
+
+        return keep
+
+    for index in _indexes(items):
+        documents = documents.mapInArrow(clean(index), documents.schema)
+    return documents
+
+
 def question_and_answer(benchmark: DataFrame) -> DataFrame:
     """(item_id, question, answer): the answer is an item's last sentence, with those before it up to three words."""
     split = r"(?s)^(.*[.!?])\s+(\S+\s+\S+\s+\S.*)$"

@@ -1,10 +1,9 @@
 """Removes long byte strings that already occurred earlier in the corpus.
 
-The method is suffix sorting by a difference cover: only sampled suffixes are
-sorted, and every other suffix is placed through the sampled one that follows
-it. The cover is chosen by content instead of by position modulo 3, so a
-repeated string is sampled at the same places wherever it stands, and a
-hundred bytes need three samples instead of sixty-six:
+Strings are compared through samples that their content chooses, so a repeated
+string is sampled at the same places wherever it stands. No suffixes are
+sorted: a suffix array by a difference cover samples two of three positions,
+this method about three of a hundred.
 
 1. Every string of LENGTH bytes is represented by its KEY-byte part with the
    smallest hash. These parts are the samples (about 3 in 100 positions).
@@ -38,10 +37,24 @@ LENGTH = 100
 KEY = 32
 ALONE, AGAIN, OPEN, MARK = range(4)
 _PLACE = np.uint64((1 << 28) - 1)
+_STRETCH = 1 << 27
+"""Bytes sampled at once; places within them fit the bits that a hash leaves free."""
 
 
-def sampled(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(sample, first, last): sampled places and the starts of the strings that each represents."""
+def sampled(data: np.ndarray, offsets: np.ndarray, stretch: int = _STRETCH) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(sample, first, last): sampled places and the starts of the strings that each represents.
+
+    A very long text is sampled stretch by stretch; each reaches over the next
+    by one string less a byte, so every string lies whole in one of them.
+    """
+    found = [
+        [places + at for places in _sampled(data[at : at + stretch + LENGTH - 1], np.clip(offsets - at, 0, min(stretch + LENGTH - 1, len(data) - at)))]
+        for at in range(0, max(1, len(data)), stretch)
+    ]
+    return tuple(np.concatenate(parts) for parts in zip(*found, strict=True))
+
+
+def _sampled(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     n = len(data) - LENGTH + 1
     if n <= 0:
         return (np.zeros(0, np.int64),) * 3
@@ -66,9 +79,10 @@ def sampled(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarr
 
 
 def samples(documents: DataFrame) -> DataFrame:
-    """(deal, name, doc_id, first, last, place, around, state): every sample with a hash of its surroundings.
+    """(deal, around, doc_id, first, kind, name): every sample with a hash of its surroundings.
 
-    Samples that are ALONE with their name in a slice of text are dealt by name.
+    ``kind`` holds the sample's state and how many more strings it represents;
+    ``name`` is null where ``deal`` is the name. Samples that are ALONE with their name in a slice of text are dealt by name.
     A name with several surroundings there sends one MARK instead; its samples
     are OPEN, or AGAIN if an earlier one is equal, and are dealt evenly.
     """
@@ -86,7 +100,7 @@ def samples(documents: DataFrame) -> DataFrame:
                 name = span_hashes(data, place, place + KEY)
                 ids, begin = doc_ids[row + text], offsets[text]
                 order = np.lexsort((first, ids, around, name))
-                name, around, ids, first, last, place = (x[order] for x in (name, around, ids, first - begin, last - begin, place - begin))
+                name, around, ids, first, more = (x[order] for x in (name, around, ids, first - begin, last - first))
                 new = np.append(True, np.diff(name) != 0)
                 again = np.append(False, (np.diff(name) == 0) & (np.diff(around) == 0))
                 group = np.cumsum(new) - 1
@@ -96,12 +110,13 @@ def samples(documents: DataFrame) -> DataFrame:
                 mark = np.flatnonzero(new & several[group])
                 take = np.append(np.arange(len(name)), mark)
                 state, deal = np.append(state, np.full(len(mark), MARK)), np.append(deal, name[mark])
+                named = (state == ALONE) | (state == MARK)
                 yield pa.record_batch({
-                    "deal": deal.view(np.int64), "name": name[take].view(np.int64), "doc_id": ids[take], "first": first[take],
-                    "last": last[take], "place": place[take], "around": around[take].view(np.int64), "state": state.astype(np.int8),
+                    "deal": deal.view(np.int64), "around": around[take].view(np.int64), "doc_id": ids[take], "first": first[take],
+                    "kind": (more[take] * 4 + state).astype(np.int16), "name": pa.array(name[take].view(np.int64), mask=named),
                 })
 
-    schema = "deal long, name long, doc_id long, first long, last long, place long, around long, state byte"
+    schema = "deal long, around long, doc_id long, first long, kind short, name long"
     return documents.select("doc_id", "text").mapInArrow(rows, schema)
 
 
@@ -111,10 +126,12 @@ def settled(found: DataFrame) -> DataFrame:
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table, edge in runs(batches, 1):
             size = np.diff(edge)
-            part = table.filter(pa.array(np.repeat(size > 1, size) | (table.column(7).to_numpy() != ALONE)))
+            part = table.filter(pa.array(np.repeat(size > 1, size) | (table.column(4).to_numpy() % 4 != ALONE)))
             if not part.num_rows:
                 continue
-            name, ids, first, last, _, around, state = (part.column(i).to_numpy() for i in range(1, 8))
+            around, ids, first, kind = (part.column(i).to_numpy() for i in range(1, 5))
+            name = pc.coalesce(part.column(5), part.column(0)).to_numpy()
+            last, state = first + kind // 4, kind % 4
             order = np.lexsort((first, ids, around, state, name))
             alone = state[order] == ALONE
             repeat = state == AGAIN

@@ -76,6 +76,18 @@ def test_a_common_phrase_is_spread_over_tasks(spark):
     assert found.deal.value_counts().iloc[0] <= 20
 
 
+def test_long_texts_are_sampled_in_stretches():
+    rng = np.random.default_rng(3)
+    data = np.concatenate([rng.integers(97, 99, 3000), np.full(500, 97), rng.integers(97, 123, 900)]).astype(np.uint8)
+    offsets = np.array([0, len(data)])
+
+    def samples_by_string(stretch):
+        return {start: place for place, first, last in zip(*repeats.sampled(data, offsets, stretch), strict=True) for start in range(first, last + 1)}
+
+    whole = samples_by_string(1 << 20)
+    assert len(whole) == len(data) - 99 and samples_by_string(700) == whole == samples_by_string(101)
+
+
 def test_leaks_are_found_and_clean_texts_are_not(spark):
     rng = random.Random(5)
     words = ["".join(rng.choice("abcdefgh") for _ in range(5)) for _ in range(900)]
@@ -90,9 +102,10 @@ def test_leaks_are_found_and_clean_texts_are_not(spark):
 
 def test_documents_without_an_id_lose_benchmark_items(spark, sf001):
     item = spark.read.parquet(f"{sf001}/benchmark.parquet").orderBy(F.length("text").desc()).first().text
-    docs = spark.createDataFrame([(None, item), (1, item), (None, "nothing of it"), (2, "nor here"), (None, None)], "doc_id long, text string")
+    rows = [(None, item, 1), (1, item, 2), (1, "same id", 3), (None, "nothing of it", 4), (2, "nor here", 5), (None, None, 6)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, leak int")
     kept = corpus_pipeline.without_benchmark_items(spark, docs, sf001).collect()
-    assert sorted(map(str, kept)) == sorted(map(str, docs.where("text is null or text like 'no%'").collect()))
+    assert sorted(r.leak for r in kept) == [3, 4, 5, 6] and kept[0].asDict().keys() == {"doc_id", "text", "leak"}
 
 
 def test_nearest_vectors(spark):
