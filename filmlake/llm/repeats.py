@@ -151,7 +151,10 @@ def compared(documents: DataFrame, left: DataFrame) -> DataFrame:
     """(doc_id, start, end): strings around samples of one name that occurred earlier."""
 
     def strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Strings by hash; of equal ones in a slice the first, and the others as spans that are known to repeat."""
+        """Strings by hash; of equal ones in a slice the first, and the others as spans that are known to repeat.
+
+        Those spans have a negative length. With 31 bits of its sample's name a string is told apart by 95 bits.
+        """
         for batch in batches:
             doc_ids, parts = batch.column(0).to_numpy(), batch.column(2)
             owner, (name, first, end) = pc.list_parent_indices(parts).to_numpy(), (x.to_numpy() for x in parts.flatten().flatten())
@@ -172,15 +175,14 @@ def compared(documents: DataFrame, left: DataFrame) -> DataFrame:
                 once = np.flatnonzero(~again)
                 take = np.append(once, begin)
                 deal = np.append(value[once], mix(value[begin] ^ mix(ids[begin].view(np.uint64) + mix(start[begin]))))
-                yield pa.record_batch({
-                    "value": deal.view(np.int64), "name": name[own][part[take]], "doc_id": ids[take], "start": start[take],
-                    "end": np.append(start[once], start[stop]) + LENGTH, "again": np.arange(len(take)) >= len(once),
-                })
+                length = np.append(np.full(len(once), LENGTH), start[begin] - start[stop] - LENGTH)
+                short = (name[own][part[take]] & 0x7FFFFFFF).astype(np.int32)
+                yield pa.record_batch({"value": deal.view(np.int64), "name": short, "doc_id": ids[take], "start": start[take], "length": length})
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table, _ in runs(batches, 1):
-            value, name, ids, start, end = (table.column(i).to_numpy() for i in range(5))
-            again = table.column(5).to_numpy()
+            value, name, ids, start, length = (table.column(i).to_numpy() for i in range(5))
+            again, end = length < 0, start + np.abs(length)
             order = np.lexsort((start, ids, again, name, value))
             repeat = again.copy()
             repeat[order[1:]] |= (np.diff(value[order]) == 0) & (np.diff(name[order]) == 0)
@@ -188,7 +190,7 @@ def compared(documents: DataFrame, left: DataFrame) -> DataFrame:
 
     grouped = left.groupBy("doc_id").agg(F.collect_list(F.struct("name", "start", "end")).alias("parts"))
     pieces = documents.select("doc_id", "text").join(grouped, "doc_id").select("doc_id", "text", "parts")
-    hashed = pieces.mapInArrow(strings, "value long, name long, doc_id long, start long, end long, again boolean")
+    hashed = pieces.mapInArrow(strings, "value long, name int, doc_id long, start long, length long")
     return hashed.repartition("value").sortWithinPartitions("value").mapInArrow(compare, "doc_id long, start long, end long")
 
 
