@@ -20,6 +20,8 @@ from filmlake.plans import (
     artists,
     audit,
     conform,
+    dashboard,
+    drift,
     ingestion,
     landing,
     layers,
@@ -761,6 +763,22 @@ def publish_star_incremental(spark: SparkSession, root: str, target: str | None
     return publish.published_counts(spark, base)
 
 
+def dashboard_incremental(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Refresh the published star, then the stored dashboard from the films that changed."""
+    base = target or scratch_path(spark, "dashboard_incremental")
+    s = load_star(spark, root)
+    incremental.refresh_star(s.flat, s.nested, base + "/star")
+    return dashboard.refresh(spark, base + "/star", base + "/dashboard")
+
+
+def star_drift_report(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Publish the star with a summary of its measures and compare it with the version before."""
+    base = target or scratch_path(spark, "summarised_star")
+    s = load_star(spark, root)
+    drift.publish_summarised(publish.snapshot_inputs(s.flat, s.nested), base)
+    return drift.report(spark, base)
+
+
 def artist_pagerank(spark: SparkSession, root: str) -> DataFrame:
     """Centrality of every artist in the co-star graph by PageRank."""
     return network.artist_pagerank(load_star(spark, root).credits)

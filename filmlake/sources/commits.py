@@ -21,6 +21,12 @@ def _log(root: str) -> str:
     return os.path.join(root.rstrip("/"), "_commits")
 
 
+def versions(spark: SparkSession, root: str) -> list[str]:
+    """Folders of all committed versions, oldest first."""
+    rows = spark.read.schema(_LOG_SCHEMA).json(_log(root)).orderBy("seq").collect()
+    return [os.path.join(root.rstrip("/"), r["version"]) for r in rows]
+
+
 def current_version(spark: SparkSession, root: str) -> str | None:
     try:
         log = spark.read.schema(_LOG_SCHEMA).json(_log(root))
