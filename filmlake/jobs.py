@@ -624,6 +624,23 @@ def stream_request_dedup(spark: SparkSession, root: str, state: str | None = Non
     return feeds.kept_requests(spark, base)
 
 
+def stream_files_to_star(spark: SparkSession, root: str, landing_root: str, state: str | None = None) -> DataFrame:
+    """Take in the JSON files that have appeared below ``landing_root`` and keep the star current from them.
+
+    The movies export under ``root`` is in the star from the start. Records,
+    unreadable lines, progress and the star are kept under ``state``. Returns
+    the film profile of the current star.
+    """
+    base = _stream_dirs(spark, "stream_star", state)
+    checkpoint_dir(spark)
+    flat = conform_flat_feed(spark, root)
+    if commits.current_version(spark, base + "/star") is None:
+        incremental.refresh_star(flat, feeds.read_streamed_trusted(spark, base + "/trusted"), base + "/star")
+    lines = streams.stream_json_files(spark, landing_root)
+    feeds.run_available(lines.writeStream.foreachBatch(feeds.star_sink(flat, base)), base + "/_checkpoint")
+    return publish.profile_from_star(publish.read_star_tables(spark, base + "/star"))
+
+
 # Reconciliation reports.
 
 
