@@ -25,6 +25,9 @@ from filmlake.sources.tables import read_table
 BLOCK = 2048
 """Bytes compressed at a time: small enough that the dictionary, not the text itself, does the work."""
 
+BLOCKS_PER_TEXT = 8
+"""Blocks that one text gives a dictionary, at most, so that a long text does not crowd out the others."""
+
 SAMPLE_PER_CLASS = 3000
 """Labelled documents of each class that a model is fitted on, at most."""
 
@@ -78,10 +81,16 @@ def _compressor(dictionary: bytes) -> zstandard.ZstdCompressor:
     return zstandard.ZstdCompressor(level=3, dict_data=data, write_content_size=False, write_dict_id=False)
 
 
+def _spread_blocks(data: bytes) -> list[bytes]:
+    """All blocks of a text, or BLOCKS_PER_TEXT at equal distances from its first to its last."""
+    last = max(0, len(data) - 1) // BLOCK
+    chosen = range(last + 1) if last < BLOCKS_PER_TEXT else [i * last // (BLOCKS_PER_TEXT - 1) for i in range(BLOCKS_PER_TEXT)]
+    return [data[i * BLOCK : (i + 1) * BLOCK] for i in chosen if data]
+
+
 def _dictionary(texts: list[str], size: int) -> bytes:
     """A dictionary trained on blocks of the texts; empty where there is too little text to train one."""
-    data = [x.encode("utf-8", "surrogatepass") for x in texts]
-    blocks = [x[i : i + BLOCK] for x in data for i in range(0, min(len(x), 8 * BLOCK), BLOCK)]
+    blocks = [block for x in texts for block in _spread_blocks(x.encode("utf-8", "surrogatepass"))]
     if len(blocks) < 16 or sum(map(len, blocks)) < 10 * 1024:
         return b""
     return zstandard.train_dictionary(min(size, sum(map(len, blocks)) // 8), blocks).as_bytes()

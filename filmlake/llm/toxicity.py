@@ -41,9 +41,8 @@ OTHER, INSULT, THREAT, TARGET, NEGATION, REPORT = range(6)
 CLOSED = {w: s for words, s in ((THREATS, THREAT), (TARGETS, TARGET), (NEGATIONS, NEGATION), (REPORTS, REPORT)) for w in words}
 
 _WORD = re.compile(r"[^\W\d_]+(?:'[^\W\d_]+)?")
-_CLAUSE_END = re.compile(r"[.!?;:\n]")
-CLAUSE_REACH = 400
-"""A clause without punctuation is read this many characters to each side of its cue."""
+_CLAUSE_ENDS = ".!?;:\n"
+_CLAUSE_END = re.compile(f"[{_CLAUSE_ENDS}]")
 
 # Each transducer: next state by (state, symbol), where the symbol's absence means "stay".
 _INSULTS = {(0, INSULT): 1}
@@ -100,13 +99,12 @@ class Reader:
             start = last - length + 1
             if start < clause_end or (start and text[start - 1].isalpha()):
                 continue
-            low = max(clause_end, start - CLAUSE_REACH)
-            before = [m.end() for m in _CLAUSE_END.finditer(text, low, start)]
-            after = _CLAUSE_END.search(text, last + 1, last + 1 + CLAUSE_REACH)
-            clause_end = after.start() if after else min(len(text), last + 1 + CLAUSE_REACH)
+            clause_start = max(clause_end, *(text.rfind(end, clause_end, start) + 1 for end in _CLAUSE_ENDS))
+            after = _CLAUSE_END.search(text, last + 1)
+            clause_end = after.start() if after else len(text)
             state = 0
-            for word in _WORD.findall(text, before[-1] if before else low, clause_end):
-                state = self.table[state][self.symbol(word)]
+            for word in _WORD.finditer(text, clause_start, clause_end):
+                state = self.table[state][self.symbol(word.group())]
             insults, threatens, addresses, negates, reports = self.accepts[state]
             if insults or threatens:
                 found += [1, insults, threatens, addresses, negates, reports]

@@ -3,6 +3,7 @@
 import os
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pytest
 
@@ -57,3 +58,24 @@ def test_preference_pairs(spark):
     assert (rows[2].chosen, rows[2].rejected, rows[2].n_prompt_turns) == ("", "", 2)
     assert rows[3].rejected == "" and rows[3].chosen.startswith("<|im_start|>assistant")
     assert (rows[4].prompt, rows[4].chosen) == ("", "")
+
+
+def test_a_clause_is_read_to_its_ends():
+    # Made-up insult for the test.
+    reader = toxicity.Reader(toxicity.Grammar(("snarfl",), (0.0,) * (len(toxicity.PARTS) + 2)))
+    between = " plain words" * 200
+    alone, before, after, elsewhere = (reader.patterns(x) for x in ("snarfl", f"you{between} snarfl", f"snarfl{between} you", f"you.{between} snarfl"))
+    assert np.array_equal(before, after) and before[3] > alone[3] == elsewhere[3] == 0
+
+
+def test_dictionaries_learn_from_the_ends_of_long_texts():
+    rng = np.random.default_rng(3)
+
+    def words(letters, n):
+        return " ".join("".join(rng.choice(list(letters), 6)) for _ in range(n))
+
+    vocabulary = {label: words(letters, 60).split() for label, letters in ((1, "abcdefgh"), (0, "mnopqrst"))}
+    rows = [(words("uvwxyz", 6000) + " " + " ".join(rng.choice(vocabulary[label], 3000)), label) for label in (0, 1) * 20]
+    model = quality.train(pd.DataFrame(rows, columns=["text", "label"])).scorer()
+    good, bad = (" ".join(rng.choice(vocabulary[label], 200)) for label in (1, 0))
+    assert model.features(good)[0] > 0 > model.features(bad)[0]
