@@ -13,6 +13,8 @@ Span kinds, in the order that breaks ties between equal starts: ``assign``,
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,20 +40,26 @@ SAMPLE = 4000
 """Documents whose tokens train the models, at most."""
 
 
+def running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """Each value combined with all before it, in steps that double in reach: n log n work for n values."""
+
+    def widen(state: Column, reach: Column) -> Column:
+        joined = F.transform(state, lambda value, i: F.when(i < reach, value).otherwise(combine(F.get(state, i - reach), value)))
+        return F.when(reach < F.size(state), joined).otherwise(state)
+
+    return F.aggregate(F.array(*(F.lit(2**i) for i in range(31))), values, widen)
+
+
 def matches(text: Column, pattern: str, group: int = 0) -> Column:
     """Non-overlapping matches from the left: array of (start, end, value), value being one group of the match."""
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    values = F.regexp_extract_all(text, F.lit(pattern), F.lit(group)) if group else found
-    rows = F.arrays_zip(F.split(text, pattern, -1).alias("gap"), found.alias("found"), values.alias("value"))
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,end:int,value:string>>").alias("spans"))
-
-    def add(state: Column, row: Column) -> Column:
-        begin = state["at"] + F.length(row["gap"])
-        end = begin + F.length(row["found"])
-        span = F.struct(begin.alias("start"), end.alias("end"), row["value"].alias("value"))
-        return F.struct(end.alias("at"), F.concat(state["spans"], F.array(span)).alias("spans"))
-
-    return F.aggregate(F.slice(rows, 1, F.size(found)), start, add, lambda state: state["spans"])
+    # What follows the last match has no partner, so its length and all that comes of it are null.
+    ends = running(F.zip_with(F.split(text, pattern, -1), found, lambda gap, match: F.length(gap) + F.length(match)), lambda a, b: a + b)
+    spans = F.zip_with(ends, found, lambda end, match: F.struct((end - F.length(match)).alias("start"), end.alias("end"), match.alias("value")))
+    if group:
+        values = F.regexp_extract_all(text, F.lit(pattern), F.lit(group))
+        spans = F.zip_with(spans, values, lambda s, value: F.struct(s["start"].alias("start"), s["end"].alias("end"), value.alias("value")))
+    return F.filter(spans, lambda s: s["end"].isNotNull())
 
 
 def _when(condition: Column, spans: Column) -> Column:
@@ -134,10 +142,24 @@ def find_secrets(documents: DataFrame, ratio: list[float], margin: float = MARGI
             spans, lambda s: F.struct(s["start"].alias("start"), F.lit(KINDS.index(kind)).alias("kind_order"), s["end"].alias("end"), F.lit(kind).alias("kind"))
         )
 
-    known = documents.withColumn("secrets", F.concat(*(tagged(spans, kind) for kind, spans in rules.items())))
     others = F.filter(_when(text.rlike(TOKEN), matches(text, TOKEN)), random_like)
-    fresh = F.filter(others, lambda s: ~F.exists("secrets", lambda k: (k["start"] < s["end"]) & (s["start"] < k["end"])))
-    return known.withColumn("secrets", F.array_sort(F.concat("secrets", tagged(fresh, "random"))))
+    spans = [tagged(found, kind) for kind, found in {**rules, "random": others}.items()]
+    found = documents.withColumn("secrets", F.array_sort(F.concat(*spans)))
+    has_random = F.exists("secrets", lambda s: s["kind"] == "random")
+    return found.withColumn("secrets", F.when(has_random, _outside_rules(F.col("secrets"))).otherwise(F.col("secrets")))
+
+
+def _outside_rules(spans: Column) -> Column:
+    """Sorted spans without the random strings that overlap a span of a rule."""
+
+    def is_rule(span: Column) -> Column:
+        return span["kind"] != "random"
+
+    reached = running(F.transform(spans, lambda s: F.when(is_rule(s), s["end"]).otherwise(0)), F.greatest)
+    ahead = F.reverse(running(F.reverse(F.transform(spans, lambda s: F.when(is_rule(s), s["start"]).otherwise(2**31 - 1))), F.least))
+    clear = F.zip_with(spans, reached, lambda s, end: F.when(is_rule(s) | (end <= s["start"]), s))
+    clear = F.zip_with(clear, ahead, lambda s, start: F.when(is_rule(s) | (start >= s["end"]), s))
+    return F.filter(clear, lambda s: s.isNotNull())
 
 
 def span_text(spans: Column) -> Column:

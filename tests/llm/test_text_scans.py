@@ -2,6 +2,7 @@
 
 import random
 import re
+import time
 
 from pyspark.sql import functions as F
 
@@ -75,3 +76,29 @@ def test_random_string_is_told_from_an_identifier(spark):
     texts = ["key q7XzR2vK9mWp4TgB8nYc1LdF here", "an internationalisation_manager here"]
     rows = secret_scan.find_secrets(_frame(spark, texts), ratio).orderBy("doc_id").collect()
     assert [[s.kind for s in r.secrets] for r in rows] == [["random"], []]
+
+
+def test_random_strings_that_a_rule_found_are_not_reported_again(spark):
+    rng = random.Random(5)
+    letters = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789+/"
+    parts = ["token=", "AKIA", "/", " ", "x ", "0123456789abcdef" * 2, "é "]
+    texts = ["".join(rng.choice(parts) + "".join(rng.choices(letters, k=rng.randrange(30))) for _ in range(12)) for _ in range(200)]
+    ratio = [2.0] * secret_scan.SYMBOLS**2
+    for text, row in zip(texts, secret_scan.find_secrets(_frame(spark, texts), ratio).orderBy("doc_id").collect(), strict=True):
+        rules = [(s.start, s.end) for s in row.secrets if s.kind != "random"]
+        tokens = [m.span() for m in re.finditer(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}", text)]
+        expected = [(a, b) for a, b in tokens if not any(start < b and a < end for start, end in rules)]
+        assert [(s.start, s.end) for s in row.secrets if s.kind == "random"] == expected
+
+
+def test_time_grows_with_the_text(spark):
+    """One text of many secrets takes about as long as the same secrets in many texts."""
+    line = "token=q7XzR2vK9mWp4TgB8nYc1LdF and Zq7XzR2vK9mWp4TgB8nYc1LdF\n"
+    seconds = []
+    for rows, lines in ((200, 200), (1, 40_000)):
+        frame = spark.range(0, rows, 1, 1).select(F.col("id").alias("doc_id"), F.repeat(F.lit(line), lines).alias("text"))
+        found = secret_scan.find_secrets(frame, [2.0] * secret_scan.SYMBOLS**2)
+        begin = time.monotonic()
+        assert found.select(F.sum(F.size("secrets"))).first()[0] == 80_000
+        seconds.append(time.monotonic() - begin)
+    assert seconds[1] < 4 * seconds[0] + 2
