@@ -13,14 +13,18 @@ follows from the unit and the merges that were skipped on the way, so it is
 remembered under these together with the merges it made. An occurrence that
 skips none of them has this segmentation; one that skips some goes on to the
 segmentation without the first of these. Long units and those with many skipped
-merges seldom come again and are merged occurrence by occurrence.
+merges seldom come again and are merged occurrence by occurrence. The longest, such
+as text without spaces, are merged alone, through a queue of their candidates.
 """
 
 from __future__ import annotations
 
+import heapq
 import os
+from array import array
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +33,7 @@ import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from filmlake.llm.words import mix, span_hashes, text_slices
+from filmlake.llm.words import mix, mix_one, span_hashes, text_slices
 from filmlake.sources.tables import read_table
 
 SPACE = "▁"
@@ -38,9 +42,13 @@ SKIPS = 1
 """Skipped merges up to which segmentations are remembered. Like LONG, this changes the time only, not the result."""
 LONG = 24
 """Bytes from which a unit is merged by itself at each occurrence, as it hardly ever skips the same merges again."""
+QUEUED = 1000
+"""Characters from which a unit is merged through a queue: each step then costs the same, however long the unit."""
 REMEMBERED = 1_000_000
 """Segmentations a task remembers before it starts anew."""
 NONE = np.int32(2**31 - 1)
+GONE = -2
+"""Stands where a symbol has become part of the one before it."""
 Skipped = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
 
@@ -114,23 +122,29 @@ class Encoder:
         merged = self.pieces.merged[at]
         return np.where(self.pieces.pairs[at] == pair, self.pieces.rank[merged], NONE), merged
 
-    def segment(self, units: list[str], skipped: Skipped | None) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    def segment(self, units: list[str], skipped: Skipped | None, keys: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """Piece ids of all units in a row, how many each unit has, and likewise the merges made.
 
-        ``skipped`` tells for units and merges whether the unit skips the merge.
+        ``skipped`` tells for units and merges whether the unit skips the merge; ``keys``
+        are what it draws this from, if it does.
         """
         length = np.array([len(u) for u in units])
         points = np.frombuffer("".join(units).encode("utf-32-le"), np.uint32)
         begins = np.cumsum(length) - length
         order = np.argsort(length, kind="stable")
-        parts, begin = [], 0
-        while begin < len(order):
+        parts, begin, queued = [], 0, len(order)
+        if skipped is None or keys is not None:
+            queued = int(np.searchsorted(length[order], QUEUED))
+        while begin < queued:
             shortest = int(length[order[begin]])
             stop = int(np.searchsorted(length[order], max(shortest + 3, shortest * 5 // 4), "right"))
-            stop = min(stop, begin + max(1, 2_000_000 // int(length[order[stop - 1]])))
+            stop = min(stop, queued, begin + max(1, 2_000_000 // int(length[order[stop - 1]])))
             rows = order[begin:stop]
             parts.append(self.merge_all(points, begins[rows], length[rows], skipped and (lambda r, merges, rows=rows: skipped(rows[r], merges))))
             begin = stop
+        for row in order[queued:]:
+            unit = points[begins[row] : begins[row] + length[row]]
+            parts.append(self.merge_queued(unit, None if keys is None else int(keys[row])))
         ids, n, steps, n_steps = (np.concatenate(x) for x in zip(*parts, strict=True))
         back = np.argsort(order)
         ids = ids[ranges((np.cumsum(n) - n)[back], n[back])]
@@ -181,16 +195,64 @@ class Encoder:
         made = np.concatenate(rows)
         steps, n_steps = np.concatenate(steps)[np.argsort(made, kind="stable")], np.bincount(made, minlength=n)
         row, at = np.nonzero(left)
-        ids = symbol[row, at]
-        unknown = np.flatnonzero((ids < 0) | (ids >= self.pieces.size))
-        if not len(unknown):
-            return ids.astype(np.int32), np.bincount(row, minlength=n), steps, n_steps
-        as_bytes = [self.pieces.byte_piece[list(chr(points[i]).encode())] for i in (begins[row] + at)[unknown]]
+        ids, sizes = self.write(symbol[row, at], points[begins[row] + at])
+        return ids, np.bincount(row, weights=sizes, minlength=n).astype(np.int64), steps, n_steps
+
+    def merge_queued(self, points: np.ndarray, key: int | None) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Merge one long unit; the queue holds rank and place of each candidate, the best and leftmost first."""
+        n, limit = len(points), int(self.limit)
+        first = self.number_of[points].astype(np.int64)
+        ranks, numbers = self.merge(first[:-1], first[1:])
+        at = np.arange(n - 1)
+        if key is not None:
+            ranks = np.where(mix(np.uint64(key) ^ merge_names(at, at + 1, at + 2)) < self.limit, NONE, ranks)
+        fits = np.flatnonzero(ranks < NONE)
+        queue = np.sort(ranks[fits].astype(np.int64) << 32 | fits).tolist()
+        symbol, rank, merged = array("q", first.tobytes()), array("i", np.append(ranks, NONE).astype(np.int32).tobytes()), array("i", np.append(numbers, 0).astype(np.int32).tobytes())
+        following, previous = array("q", range(1, n + 1)), array("q", range(-1, n))
+        made = array("q")
+        while queue:
+            best = heapq.heappop(queue)
+            at = best & 0xFFFFFFFF
+            if rank[at] != best >> 32:
+                continue
+            gone = following[at]
+            after = following[gone]
+            made.extend((at, gone, after))
+            symbol[at], symbol[gone], rank[gone] = merged[at], GONE, NONE
+            following[at], previous[after] = after, at
+            for start in (at, previous[at]):
+                if start < 0:
+                    continue
+                middle = following[start]
+                found = self.table.get(symbol[start] << 32 | symbol[middle]) if middle < n else None
+                if found and key is not None and mix_one(key ^ merge_name(start, middle, following[middle])) < limit:
+                    found = None
+                rank[start], merged[start] = found or (NONE, 0)
+                if found:
+                    heapq.heappush(queue, found[0] << 32 | start)
+        steps = np.frombuffer(made, np.int64).reshape(-1, 3)
+        left = np.frombuffer(symbol, np.int64)
+        ids, sizes = self.write(left[left != GONE], points[left != GONE])
+        return ids, np.array([sizes.sum()]), merge_names(*steps.T), np.array([len(steps)])
+
+    @cached_property
+    def table(self) -> dict[int, tuple[int, int]]:
+        """(rank, merged number) of every pair that merges."""
+        merged = self.pieces.merged
+        return dict(zip(self.pieces.pairs.tolist(), zip(self.pieces.rank[merged].tolist(), merged.tolist(), strict=True), strict=True))
+
+    def write(self, ids: np.ndarray, points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Piece ids of symbols, and how many each takes; a character that is no piece becomes its bytes."""
         sizes = np.ones(len(ids), np.int64)
+        unknown = (ids < 0) | (ids >= self.pieces.size)
+        if not unknown.any():
+            return ids.astype(np.int32), sizes
+        as_bytes = [self.pieces.byte_piece[list(chr(x).encode())] for x in points[unknown]]
         sizes[unknown] = [len(x) for x in as_bytes]
         out = np.repeat(ids, sizes)
-        out[np.repeat(np.isin(np.arange(len(ids)), unknown), sizes)] = np.concatenate(as_bytes)
-        return out.astype(np.int32), np.bincount(row, weights=sizes, minlength=n).astype(np.int64), steps, n_steps
+        out[np.repeat(unknown, sizes)] = np.concatenate(as_bytes)
+        return out.astype(np.int32), sizes
 
     def learn(self, names: np.ndarray, units: list[str], skips: np.ndarray) -> None:
         """Segment units that skip just these merges, and remember the result."""
@@ -270,7 +332,7 @@ class Encoder:
         if not alone.any():
             return self.ids, self.starts[entry], self.lengths[entry]
         rows = np.flatnonzero(alone)
-        ids, n, _, _ = self.segment([whole[starts[i] : ends[i]].decode() for i in rows], lambda r, merges: mix(keys[rows[r]] ^ merges) < self.limit)
+        ids, n, _, _ = self.segment([whole[starts[i] : ends[i]].decode() for i in rows], lambda r, merges: mix(keys[rows[r]] ^ merges) < self.limit, keys[rows])
         known = np.where(alone, 0, entry)
         begins, lengths = (x[known] if len(x) else np.zeros(len(known), np.int64) for x in (self.starts, self.lengths))
         begins[rows], lengths[rows] = len(self.ids) + np.cumsum(n) - n, n
@@ -283,6 +345,11 @@ def merge_names(start: np.ndarray, middle: np.ndarray, end: np.ndarray) -> np.nd
     return mix(start << np.uint64(42) ^ middle << np.uint64(21) ^ end)
 
 
+def merge_name(start: int, middle: int, end: int) -> int:
+    """``merge_names`` of a single merge."""
+    return mix_one((start << 42 ^ middle << 21 ^ end) & 0xFFFFFFFFFFFFFFFF)
+
+
 def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """All places of these spans, one span after the other."""
     return np.arange(lengths.sum()) + np.repeat(starts - (np.cumsum(lengths) - lengths), lengths)

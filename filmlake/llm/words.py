@@ -20,14 +20,24 @@ _INVERSE = pow(_BASE, -1, 1 << 64)
 _WHITE = np.isin(np.arange(256), [32, *range(9, 14)])
 
 
+_ROUNDS = ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB))
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble 64-bit numbers so that near inputs give unrelated outputs."""
     x = values.astype(np.uint64)
-    for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
+    for shift, factor in _ROUNDS:
         x = (x ^ (x >> np.uint64(shift))) * np.uint64(factor)
     return x ^ (x >> np.uint64(31))
 
 
+def mix_one(x: int) -> int:
+    """``mix`` of a single number, without the cost of an array."""
+    for shift, factor in _ROUNDS:
+        x = (x ^ (x >> shift)) * factor & 0xFFFFFFFFFFFFFFFF
+    return x ^ (x >> 31)
+
+
 _LOWER = np.arange(256)
 _LOWER[65:91] += 32
 _EXACT = mix(np.arange(1, 257, dtype=np.uint64))

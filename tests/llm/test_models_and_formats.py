@@ -79,3 +79,15 @@ def test_dictionaries_learn_from_the_ends_of_long_texts():
     model = quality.train(pd.DataFrame(rows, columns=["text", "label"])).scorer()
     good, bad = (" ".join(rng.choice(vocabulary[label], 200)) for label in (1, 0))
     assert model.features(good)[0] > 0 > model.features(bad)[0]
+
+
+@pytest.mark.parametrize("dropout", [0.0, 0.2])
+def test_long_units_merge_alike_through_the_queue(monkeypatch, dropout):
+    rng = np.random.default_rng(4)
+    texts = ["a" * 700, "".join(rng.choice(list("etaoinshr日é𝒳"), 1500)), "Hello  world", "", "  " * 300 + "x"]
+    vocabulary = pieces.Pieces.load(pieces.default_model())
+    runs = []
+    for queued in (10**9, 1):
+        monkeypatch.setattr(pieces, "QUEUED", queued)
+        runs.append(pieces.Encoder(vocabulary, dropout, 5).encode(pa.array(range(len(texts))), pa.array(texts)))
+    assert all(np.array_equal(a, b) for a, b in zip(*runs, strict=True))
