@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from filmlake.llm.words import text_slices, word_hashes, word_runs
+from filmlake.llm.words import ranges, text_slices, word_hashes, word_runs
 from filmlake.sources.tables import read_table
 
 K1, B = 1.2, 0.75
@@ -34,6 +34,8 @@ BLOCK = 4
 """Items per block."""
 ITEMS_PER_PASS = 20_000
 """Items indexed at once; a larger benchmark takes more passes over the documents."""
+CELLS = 4_000_000
+"""Bounds of passages and blocks that are held at once; this limits memory and changes no result."""
 FREQUENT = 0.03
 """Terms in more than this share of the items are taken as matched in the bounds."""
 
@@ -82,8 +84,10 @@ class Index:
     block_most: np.ndarray
     rest: np.ndarray
     """Per block, the most that frequent terms can add to one of its items."""
-    weights: list[dict[int, float]]
-    """Per item, its terms' weights."""
+    item_at: np.ndarray
+    """Where each item's terms begin in the two arrays below."""
+    item_terms: np.ndarray
+    item_weights: np.ndarray
     questions: list[np.ndarray]
     answers: list[np.ndarray]
     longest: int
@@ -115,15 +119,16 @@ def build_index(items: DataFrame, postings: DataFrame) -> Index | None:
     most["at"] = np.searchsorted(terms, most.term.to_numpy().view(np.uint64))
     most = most.sort_values(["at", "block"])
     parts = [_words(pa.array(texts.loc[ids, name].tolist(), pa.string())) for name in ("question", "answer")]
-    weights = [dict(zip(x.term.to_numpy().view(np.uint64).tolist(), x.weight, strict=True)) for _, x in rows.groupby("item")]
+    item_at = np.searchsorted(rows["item"], np.arange(len(ids) + 1))
+    item_terms = np.searchsorted(terms, rows.term.to_numpy().view(np.uint64))
     return Index(
         ids, terms, np.searchsorted(most["at"], np.arange(len(terms) + 1)), most.block.to_numpy(), most.weight.to_numpy(),
-        np.maximum.reduceat(rest, np.arange(0, len(ids), BLOCK)), weights, *parts, int(rows.length.max()),
+        np.maximum.reduceat(rest, np.arange(0, len(ids), BLOCK)), item_at, item_terms, rows.weight.to_numpy(), *parts, int(rows.length.max()),
     )
 
 
-def promising(index: Index, words: np.ndarray, first: np.ndarray, threshold: float) -> Iterator[tuple[int, int, int, int]]:
-    """(text, first word, last word, block) of the passages and blocks that may reach the threshold.
+def promising(index: Index, words: np.ndarray, first: np.ndarray, threshold: float) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """(text, terms, blocks) of each passage with blocks that may reach the threshold.
 
     Passages are two item lengths long and start every item length, so a
     copied item lies whole in one of them.
@@ -135,40 +140,68 @@ def promising(index: Index, words: np.ndarray, first: np.ndarray, threshold: flo
     passages = np.concatenate([[0], np.cumsum((np.diff(first) + step - 1) // step)])
     own = passages[text] + (hit - first[text]) // step
     n = index.block_at[at[hit] + 1] - index.block_at[at[hit]]
-    entry = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n) + np.repeat(index.block_at[at[hit]], n)
-    blocks = len(index.rest)
-    key = np.repeat(own, n) * blocks + index.blocks[entry]
-    bound = np.bincount(key, weights=index.block_most[entry], minlength=int(passages[-1]) * blocks).reshape(-1, blocks)
-    pair = bound.copy()
-    pair[:-1] += bound[1:]
-    last = passages[1:][np.diff(passages) > 0] - 1
-    pair[last] = bound[last]
-    for passage, block in zip(*np.nonzero(pair + index.rest >= threshold), strict=True):
-        row = int(np.searchsorted(passages, passage, "right")) - 1
-        begin = first[row] + (passage - passages[row]) * step
-        yield row, int(begin), int(min(begin + 2 * step, first[row + 1])), int(block)
-
-
-def _found(part: np.ndarray, text: np.ndarray) -> float:
-    """Share of a part's runs of three words that the text holds; a part under six words has shorter runs."""
-    width = min(3, (len(part) + 1) // 2)
-    return float(np.isin(word_runs(part, width), word_runs(text, width)).mean()) if width else 1.0
+    blocks, count = len(index.rest), int(passages[-1])
+    starts_text = np.zeros(count + 1, dtype=bool)
+    starts_text[passages] = True
+    before = np.concatenate([[0], np.cumsum(np.bincount(own, weights=n, minlength=count))])
+    begin = 0
+    while begin < count:
+        end = min(begin + CELLS // blocks, int(np.searchsorted(before, before[begin] + CELLS, "right")) - 1)
+        end = max(begin + 1, end)
+        # A passage's second half is the first half of the one after it, so that one is read as well.
+        here = slice(*np.searchsorted(own, [begin, end + 1]))
+        entry = ranges(index.block_at[at[hit[here]]], n[here])
+        key = np.repeat(own[here] - begin, n[here]) * blocks + index.blocks[entry]
+        bound = np.bincount(key, weights=index.block_most[entry], minlength=(end + 1 - begin) * blocks).reshape(-1, blocks)
+        most = bound[:-1] + np.where(starts_text[begin + 1 : end + 1, None], 0, bound[1:])
+        passage, block = np.nonzero(most + index.rest >= threshold)
+        cuts = np.flatnonzero(np.diff(passage, prepend=-1))
+        for one, its_blocks in zip((begin + passage[cuts]).tolist(), np.split(block, cuts[1:]), strict=False):
+            row = int(np.searchsorted(passages, one, "right")) - 1
+            word = first[row] + (one - passages[row]) * step
+            yield row, at[hit[slice(*np.searchsorted(hit, [word, min(word + 2 * step, first[row + 1])]))]], its_blocks
+        begin = end
+
+
+class _Runs:
+    """The runs of words in one text, sorted once for all parts that are looked for."""
+
+    def __init__(self, words: np.ndarray):
+        self.words, self.sorted = words, {}
+
+    def share(self, part: np.ndarray) -> float:
+        """Share of a part's runs of three words that the text holds; a part under six words has shorter runs."""
+        width = min(3, (len(part) + 1) // 2)
+        if not width:
+            return 1.0
+        if width not in self.sorted:
+            self.sorted[width] = np.append(np.unique(word_runs(self.words, width)), np.uint64(0))
+        runs, known = word_runs(part, width), self.sorted[width]
+        return float((known[np.searchsorted(known[:-1], runs)] == runs).mean())
 
 
 def leaks_of(texts: pa.Array, index: Index, threshold: float, overlap: float) -> Iterator[tuple[int, int, float, float, float]]:
     """(row, item_id, score, question_overlap, answer_overlap) of every item found in the texts."""
+    present = np.zeros(len(index.terms), dtype=bool)
     for row, data, offsets in text_slices(texts):
         words, first = word_hashes(data, offsets)
         best: dict[tuple[int, int], float] = {}
-        for text, begin, end, block in promising(index, words, first, threshold):
-            present = set(words[begin:end].tolist())
-            for item in range(block * BLOCK, min((block + 1) * BLOCK, len(index.items))):
-                score = sum(w for term, w in index.weights[item].items() if term in present)
-                if score >= threshold:
-                    best[text, item] = max(score, best.get((text, item), 0.0))
+        for text, terms, blocks in promising(index, words, first, threshold):
+            items = (blocks[:, None] * BLOCK + np.arange(BLOCK)).ravel()
+            items = items[items < len(index.items)]
+            n = index.item_at[items + 1] - index.item_at[items]
+            entry = ranges(index.item_at[items], n)
+            present[terms] = True
+            scores = np.add.reduceat(index.item_weights[entry] * present[index.item_terms[entry]], np.cumsum(n) - n)
+            present[terms] = False
+            for i in np.flatnonzero(scores >= threshold):
+                place = text, int(items[i])
+                best[place] = max(float(scores[i]), best.get(place, 0.0))
+        last, runs = -1, _Runs(words[:0])
         for (text, item), score in best.items():
-            own = words[first[text] : first[text + 1]]
-            question, answer = _found(index.questions[item], own), _found(index.answers[item], own)
+            if text != last:
+                last, runs = text, _Runs(words[first[text] : first[text + 1]])
+            question, answer = runs.share(index.questions[item]), runs.share(index.answers[item])
             if question >= overlap and answer >= overlap:
                 yield row + text, int(index.items[item]), min(score, 1.0), question, answer
 

@@ -33,7 +33,7 @@ import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from filmlake.llm.words import mix, mix_one, span_hashes, text_slices
+from filmlake.llm.words import mix, mix_one, ranges, span_hashes, text_slices
 from filmlake.sources.tables import read_table
 
 SPACE = "▁"
@@ -350,11 +350,6 @@ def merge_name(start: int, middle: int, end: int) -> int:
     return mix_one((start << 42 ^ middle << 21 ^ end) & 0xFFFFFFFFFFFFFFFF)
 
 
-def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """All places of these spans, one span after the other."""
-    return np.arange(lengths.sum()) + np.repeat(starts - (np.cumsum(lengths) - lengths), lengths)
-
-
 def unit_borders(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Where units begin and end: at each text, at a line feed, and at a space after anything else."""
     new = np.zeros(len(data) + 1, dtype=bool)

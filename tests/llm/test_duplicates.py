@@ -3,10 +3,12 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from filmlake.llm import decontamination, near_duplicates, nearest, repeats
+from filmlake.llm.words import text_slices, word_hashes
 
 
 def _corpus(seed=3):
@@ -120,3 +122,32 @@ def test_nearest_vectors(spark):
         best = [i for i in np.lexsort((np.arange(300), -scores)) if i != q][:5]
         want |= {(q, n + 1): (int(i), int(scores[i])) for n, i in enumerate(best)}
     assert got == want
+
+
+def test_benchmark_search_matches_a_plain_one(spark, monkeypatch):
+    """Items and texts of few words, so that many items come near the threshold; small tables split the search."""
+    rng = np.random.default_rng(8)
+    vocabulary = [f"w{i}" for i in range(300)]
+    parts = [" ".join(rng.choice(vocabulary, 12)) for _ in range(120)]
+    items = spark.createDataFrame([(i, x, "") for i, x in enumerate(parts)], "item_id long, question string, answer string")
+    weights: dict[int, dict[str, float]] = {}
+    names = {int(word_hashes(*next(text_slices(pa.array([w])))[1:])[0].view(np.int64)[0]): w for w in vocabulary}
+    for row in decontamination.weighted_terms(items).collect():
+        weights.setdefault(row.item_id, {})[names[row.term]] = row.weight
+    texts = [" ".join(rng.permutation(np.concatenate([rng.choice(vocabulary, 40), parts[i].split()[: 6 + i % 7]]))) for i in range(120)]
+    texts += ["", " ".join(parts[:40]), " ".join(rng.choice(vocabulary, 900))]
+    step = 16  # A passage is twice as long as the longest item, 16 words at least.
+    expected = {}
+    for row, text in enumerate(texts):
+        words = text.split()
+        for begin in range(0, len(words), step):
+            here = set(words[begin : begin + 2 * step])
+            for item, terms in weights.items():
+                score = sum(w for term, w in terms.items() if term in here)
+                if score >= 0.6:
+                    expected[row, item] = max(round(score, 6), expected.get((row, item), 0))
+    (index,) = decontamination._indexes(items)
+    for cells in (4_000_000, 50):
+        monkeypatch.setattr(decontamination, "CELLS", cells)
+        found = {(row, item): round(score, 6) for row, item, score, *_ in decontamination.leaks_of(pa.array(texts), index, 0.6, 0.0)}
+        assert len(found) > 60 and found == expected
