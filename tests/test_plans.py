@@ -38,3 +38,11 @@ def test_pair_counting_limits_heavy_films_before_shuffle(spark, sf0001):
     edges = graph.memberships(jobs.load_star(spark, sf0001).credits)
     plan = _plan(graph.top_pairs(edges, 5))
     assert "WindowGroupLimit" in plan
+
+
+def test_only_similar_keyword_sets_leave_the_bucket_join(spark):
+    from filmlake.plans.approximate import similar_films
+
+    films = spark.createDataFrame([("a", ["x", "y", "z"]), ("b", ["x", "y", "z"])], "movie_id string, keywords array<string>")
+    joins = [line for line in _plan(similar_films(films)).splitlines() if "Join [bucket" in line]
+    assert joins and all("array_intersect" in line for line in joins)
