@@ -46,3 +46,9 @@ def test_only_similar_keyword_sets_leave_the_bucket_join(spark):
     films = spark.createDataFrame([("a", ["x", "y", "z"]), ("b", ["x", "y", "z"])], "movie_id string, keywords array<string>")
     joins = [line for line in _plan(similar_films(films)).splitlines() if "Join [bucket" in line]
     assert joins and all("array_intersect" in line for line in joins)
+
+
+def test_profile_does_not_repeat_rows_for_each_column(spark):
+    from filmlake.plans.validation import profile_distribution
+
+    assert "Expand" not in _plan(profile_distribution(spark.createDataFrame([(1, "a")], "x int, y string")))
