@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from filmlake.plans.validation import multiset_difference
 from filmlake.sources.files import read_csv, write_csv
 
 CSV_ROOT = "Raw/Local/CSV"
@@ -35,9 +36,7 @@ def land_csv_dated(
         write_csv(body, path, sep)
         back = read_csv(spark, path, sep, schema=body.schema)
         expected = body.select([F.when(F.col(c) != "", F.col(c)).alias(c) for c in body.columns])
-        missing = expected.exceptAll(back).limit(1).count()
-        extra = back.exceptAll(expected).limit(1).count()
-        if missing or extra:
+        if any(multiset_difference(expected, back).first()):
             raise RuntimeError(f"landing of {dataset} under {rel} does not round-trip")
         rows.append(back.agg(F.count("*").alias("n_rows")).select(
             F.lit(dataset).alias("dataset"), F.lit(rel).alias("landing_dir"), "n_rows"
