@@ -1,7 +1,8 @@
 """Models over the film profile, trained and applied with Spark ML.
 
 Held-out films are chosen by the CRC-32 of their id (divisible by 5), so the
-split is stable across runs and independent of partitioning.
+split is stable across runs and independent of partitioning. Films are stored
+before a model is fitted, as fitting and scoring read them several times.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from filmlake.session import written
 
 TOPIC_FEATURES = 1 << 16
 """Hash buckets of keywords for topics; the model keeps one weight a topic and bucket."""
@@ -115,6 +117,7 @@ def keyword_topics(movies: DataFrame, k: int = 8, seed: int = 7) -> DataFrame:
 
 def film_clusters(profile: DataFrame, k: int = 6, seed: int = 7) -> DataFrame:
     """K-means groups of films by rating, popularity, year and cast make-up; an unknown year counts as the mean one."""
+    profile = written(profile.drop("title"), "clustered_films")
     mean_year = F.coalesce(profile.select(F.avg("year")).scalar(), F.lit(0.0))
     data = _numeric_features(profile).withColumns({
         "f_rating": F.coalesce(F.col("rating").cast("double"), F.lit(0.0)),

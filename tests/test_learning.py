@@ -2,7 +2,10 @@
 
 import math
 
+from pyspark.sql import functions as F
+
 from filmlake import jobs
+from filmlake.plans import learning
 
 
 def test_rating_model_beats_the_mean(spark, sf001):
@@ -42,3 +45,24 @@ def test_clusters_cover_every_film(spark, odd_root):
     rows = jobs.film_clusters(spark, odd_root).collect()
     assert len(rows) == jobs.film_profile(spark, odd_root).count()
     assert len({r.cluster for r in rows}) > 1
+
+
+def test_films_are_computed_once_for_fitting_and_scoring(spark):
+    computed = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(title):
+        computed.add(1)
+        return title
+
+    rows = [(f"m{i}", i % 2, 1990 + i % 9, i) for i in range(40)]
+    films = spark.createDataFrame(rows, "title string, kind int, year int, n long").select(
+        counted.asNondeterministic()("title").alias("movie_id"), "title", F.when(F.col("kind") == 0, "Drama").otherwise("Romance").alias("genre"),
+        F.lit("nested").alias("source"), F.array(F.concat(F.lit("k"), F.col("kind"))).alias("keywords"), "year",
+        (F.col("n") / 4).cast("float").alias("rating"), F.col("n").cast("double").alias("popularity"),
+        F.col("n").alias("n_credits"), F.col("n").alias("n_female"),
+    )
+    for job in (learning.film_clusters,):
+        before = computed.value
+        assert job(films).count() == len(rows)
+        assert computed.value - before == len(rows), job.__name__
