@@ -49,6 +49,7 @@ def predict_rating(profile: DataFrame, reg: float = 0.05) -> DataFrame:
     data = data.withColumn("f_pop_nested", F.col("f_pop") * F.col("f_nested")).withColumn(
         "f_year_c", F.when(F.col("f_no_year") == 0, (F.col("f_year") - 2000) / 50).otherwise(0.0)
     )
+    data = written(data.drop("title", "keywords"), "rated_films")
     pipeline = Pipeline(
         stages=[
             StringIndexer(inputCol="genre", outputCol="genre_ix", handleInvalid="keep"),
