@@ -80,6 +80,7 @@ def classify_genre_from_keywords(movies: DataFrame) -> DataFrame:
         (F.col("genre") == "Drama").cast("double").alias("label"),
         in_holdout().alias("in_holdout"),
     )
+    films = written(films, "labelled_films")
     pipeline = Pipeline(
         stages=[
             HashingTF(inputCol="kw", outputCol="features"),
