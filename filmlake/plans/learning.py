@@ -107,6 +107,7 @@ def keyword_topics(movies: DataFrame, k: int = 8, seed: int = 7) -> DataFrame:
     films = movies.where(F.col("movie_id").isNotNull()).select(
         "movie_id", F.filter("keywords", lambda x: x.isNotNull()).alias("kw")
     ).where(F.size("kw") >= 1)
+    films = written(films, "keyword_films")
     vectors = HashingTF(inputCol="kw", outputCol="features", numFeatures=TOPIC_FEATURES).transform(films)
     model = LDA(k=k, maxIter=20, seed=seed, subsamplingRate=1.0, featuresCol="features").fit(vectors)
     mix = vector_to_array("topicDistribution")

@@ -62,7 +62,7 @@ def test_films_are_computed_once_for_fitting_and_scoring(spark):
         (F.col("n") / 4).cast("float").alias("rating"), F.col("n").cast("double").alias("popularity"),
         F.col("n").alias("n_credits"), F.col("n").alias("n_female"),
     )
-    for job in (learning.film_clusters, learning.predict_rating, learning.classify_genre_from_keywords):
+    for job in (learning.film_clusters, learning.predict_rating, learning.classify_genre_from_keywords, learning.keyword_topics):
         before = computed.value
         assert job(films).count() == len(rows)
         assert computed.value - before == len(rows), job.__name__
