@@ -40,6 +40,10 @@ def test_pair_counting_limits_heavy_films_before_shuffle(spark, sf0001):
     assert "WindowGroupLimit" in plan
 
 
+def test_each_landed_line_is_parsed_once(spark, sf0001):
+    assert _plan(jobs.load_star(spark, sf0001).nested).count("from_json(ArrayType(StructType") == 1
+
+
 def test_only_similar_keyword_sets_leave_the_bucket_join(spark):
     from filmlake.plans.approximate import similar_films
 
