@@ -1,5 +1,7 @@
 """Physical plans keep work in the JVM, push filters to the scan and avoid one-task steps."""
 
+import re
+
 import pytest
 
 from filmlake import jobs
@@ -56,3 +58,10 @@ def test_profile_does_not_repeat_rows_for_each_column(spark):
     from filmlake.plans.validation import profile_distribution
 
     assert "Expand" not in _plan(profile_distribution(spark.createDataFrame([(1, "a")], "x int, y string")))
+
+
+def test_pairs_are_counted_in_one_pass(spark, sf0001):
+    from filmlake.operators import graph
+
+    edges = graph.memberships(jobs.load_star(spark, sf0001).credits)
+    assert not re.search(r"Join \[a#\d+L?, b#\d+L?\]", _plan(graph.top_pairs(edges, 5)))
