@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from filmlake.operators.numbering import number_in_order
 from filmlake.operators.survivors import first_by
 from filmlake.session import written
 
@@ -88,8 +89,15 @@ def _moved(df: DataFrame, column: str, roots: DataFrame) -> DataFrame:
 
 
 def communities(edges: DataFrame) -> DataFrame:
-    """(artist, community) for distinct (movie_id, artist) edges; a community is named after its first artist."""
-    edges = written(edges.select("movie_id", "artist"), "edges")
+    """(artist, community) for distinct (movie_id, artist) edges; a community is named after its first artist.
+
+    Every round moves films and artists around, so they stand as numbers in the order of their names.
+    """
+    edges = written(edges.select("movie_id", "artist"), "named_edges")
+    numbers = {c: written(number_in_order(edges.select(c).distinct(), [c], f"{c}_no"), "numbers") for c in edges.columns}
+    for c, numbered in numbers.items():
+        edges = edges.join(numbered, c).drop(c).withColumnRenamed(f"{c}_no", c)
+    edges = written(edges, "edges")
     links = edges.count()
     each_film = edges.select("movie_id", F.col("movie_id").alias("community")).distinct()
     artists, films = _take_turns(edges, each_film, links)
@@ -103,5 +111,10 @@ def communities(edges: DataFrame) -> DataFrame:
         flows = written(moved.groupBy("a", "f").agg(F.sum("n").alias("n")), "flows")
         films = written(_moved(films, "community", roots), "films")
     artists, _ = _take_turns(edges, films, links)
-    names = artists.groupBy("community").agg(F.min("artist").alias("name"))
-    return artists.join(names, "community").select("artist", F.col("name").alias("community"))
+    first = artists.groupBy("community").agg(F.min("artist").alias("first"))
+    names = numbers["artist"].select(F.col("artist_no").alias("first"), F.col("artist").alias("name"))
+    return (
+        artists.join(first.join(names, "first"), "community")
+        .select(F.col("artist").alias("artist_no"), F.col("name").alias("community"))
+        .join(numbers["artist"], "artist_no").select("artist", "community")
+    )

@@ -2,6 +2,7 @@
 
 import random
 
+from filmlake.operators import communities as operator
 from filmlake.operators.communities import communities
 
 
@@ -42,3 +43,13 @@ def test_separate_films_single_artists_and_empty_tables(spark):
     edges = spark.createDataFrame([("1", "a"), ("1", "b"), ("2", "c"), ("3", "d"), ("3", "e")], "movie_id string, artist string")
     assert {tuple(r) for r in communities(edges).collect()} == {("a", "a"), ("b", "a"), ("c", "c"), ("d", "d"), ("e", "d")}
     assert communities(edges.limit(0)).count() == 0
+
+
+def test_rounds_move_numbers_instead_of_names(spark, monkeypatch):
+    kinds = []
+    choose = operator._choose
+    monkeypatch.setattr(operator, "_choose", lambda edges, *rest: kinds.append(dict(edges.dtypes)) or choose(edges, *rest))
+    edges = spark.createDataFrame([("f1", "a"), ("f1", "b"), ("f2", "c"), ("f2", "d")], "movie_id string, artist string")
+    got = {tuple(r) for r in communities(edges).collect()}
+    assert got == {("a", "a"), ("b", "a"), ("c", "c"), ("d", "c")}
+    assert kinds and all(set(k.values()) == {"bigint"} for k in kinds)
