@@ -65,3 +65,7 @@ def test_pairs_are_counted_in_one_pass(spark, sf0001):
 
     edges = graph.memberships(jobs.load_star(spark, sf0001).credits)
     assert not re.search(r"Join \[a#\d+L?, b#\d+L?\]", _plan(graph.top_pairs(edges, 5)))
+
+
+def test_both_joins_of_the_fact_read_stored_measures(spark, sf0001):
+    assert "from_json" not in _plan(jobs.fact_rating(spark, sf0001))
