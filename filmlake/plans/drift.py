@@ -7,6 +7,8 @@ summaries alone, so an old version's films are never read again.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -58,8 +60,12 @@ def compare(before: DataFrame, after: DataFrame, threshold: float = THRESHOLD) -
 
 
 def publish_summarised(s: star.Star, target: str) -> str:
-    """Publish the star together with the summary of its measures."""
-    return publish.write_star(s, target, {SUMMARY: summarise(s.film_profile)})
+    """Publish the star together with the summary of its measures, read off the tables just written."""
+    spark = s.flat.sparkSession
+    version = publish.stage_tables(publish.star_tables(s), target)
+    summarise(publish.profile_from_star(publish.read_version(spark, version))).write.parquet(os.path.join(version, SUMMARY))
+    commits.commit(spark, target, version)
+    return version
 
 
 def report(spark: SparkSession, target: str, threshold: float = THRESHOLD) -> DataFrame:
