@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from filmlake import jobs
 from filmlake.functions.parsing import is_document, lenient_float, lenient_int
 from filmlake.operators.survivors import row_hash, rows_digest
-from filmlake.plans import drift, publish, star, trusted
+from filmlake.plans import drift, incremental, publish, star, trusted
 
 
 def _plan(df):
@@ -49,6 +49,16 @@ def test_tables_share_the_stored_films(spark):
     assert s.flat_films.count() == 1 and s.credits.count() == 2
 
 
+def test_refresh_recomputes_films_from_stored_rows(spark, tmp_path, monkeypatch):
+    seen, build = [], star.dim_movie
+    monkeypatch.setattr(star, "dim_movie", lambda flat, nested: seen.append(flat) or build(flat, nested))
+    flat, nested = _star(spark, lambda *feeds: feeds)
+    for rows in (flat, flat.withColumn("tituloPincipal", F.lit("Other"))):
+        version = incremental.refresh_star(rows, nested, str(tmp_path))
+    assert [_plan(df).strip().startswith("Relation") for df in seen] == [True, True]
+    assert {r.title for r in spark.read.parquet(f"{version}/dim_movie").collect()} == {"Other", "Two"}
+
+
 def test_summary_is_read_off_the_written_tables(spark, tmp_path):
     s = _star(spark, publish.snapshot_inputs)
     expected = {tuple(r) for r in drift.summarise(star.Star(s.flat, s.nested).film_profile).select("genre", "measure", "n").collect()}
