@@ -4,6 +4,7 @@ import threading
 
 from pyspark.sql import functions as F
 
+from filmlake import jobs
 from filmlake.operators.numbering import number_in_order
 from filmlake.plans import conform, publish, star, trusted
 from filmlake.session import together
@@ -51,3 +52,12 @@ def test_rows_are_merged_while_they_are_numbered(spark):
     rows = spark.createDataFrame([("b", 3), ("a", 2), ("b", 1), (None, 5), ("c", None)], "k string, v int")
     numbered = number_in_order(rows, ["k"], "n", 3, merged=[F.min("v").alias("v")])
     assert {tuple(r) for r in numbered.collect()} == {(None, 5, 1), ("a", 2, 2), ("b", 1, 3), ("c", None, 4)}
+
+
+def test_missing_tables_are_written_together(spark, sf0001, tmp_path, monkeypatch):
+    both = threading.Barrier(2, timeout=60)
+    for name in ("publish_star", "trusted_flat"):
+        write = getattr(jobs, name)
+        monkeypatch.setattr(jobs, name, lambda *args, write=write: (both.wait(), write(*args))[1])
+    jobs.catalog_register(spark, sf0001, target=str(tmp_path / "lake"), database="lake_together")
+    assert spark.table("lake_together.dim_movie").count() > 0
