@@ -12,6 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from filmlake.plans import ingestion, landing, trusted
+from filmlake.session import together
 from filmlake.sources import files
 from filmlake.sources.tables import FLAT_COLUMNS
 
@@ -42,8 +43,8 @@ def build_trusted(spark: SparkSession, lake: str, export: str) -> tuple[DataFram
     a full one; the nested one holds every batch ever landed.
     """
     flat, nested = os.path.join(lake, TRUSTED_FLAT), os.path.join(lake, TRUSTED_NESTED)
-    files.write_parquet(files.read_landed_csv(spark, export, SEPARATOR, FLAT_COLUMNS), flat)
-    lines = files.read_landed_json(spark, os.path.join(lake, JSON_ROOT))
-    files.write_partitioned(trusted.trusted_nested(lines), nested, trusted.PARTITION_COLUMNS)
-    files.write_parquet(trusted.feed_line_rejects(lines), nested + "_quarantine")
+    together(
+        lambda: files.write_parquet(files.read_landed_csv(spark, export, SEPARATOR, FLAT_COLUMNS), flat),
+        lambda: trusted.write_feed(files.read_landed_json(spark, os.path.join(lake, JSON_ROOT)), nested),
+    )
     return files.read_parquet(spark, flat), files.read_parquet(spark, nested, trusted.TRUSTED_NESTED_SCHEMA)
